@@ -2,9 +2,15 @@
 
 Decoding keeps every element as text. A JSON string becomes its decoded value,
 a number keeps its JSON text exactly (``1e3`` stays ``1e3``), ``null`` becomes
-NULL. Flat arrays of scalars are tokenised with a pattern that follows the JSON
-grammar, so malformed input (truncated arrays, missing quotes, trailing junk)
-is rejected; other arrays fall back to Spark's JSON reader.
+NULL. Flat arrays of scalars are recognised by tokenising them with the JSON
+grammar and checking that nothing but commas and white space lies between the
+tokens, so malformed input (truncated arrays, missing quotes, trailing junk) is
+rejected. Other arrays (nested values) fall back to Spark's JSON reader.
+
+The patterns avoid repeated groups: Java's regex engine recurses once per
+repetition of a group, which overflows the stack on long values. Escape
+sequences are first replaced by a placeholder, after which a string token is a
+single possessive character class.
 """
 
 from __future__ import annotations
@@ -12,27 +18,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_SCALAR = rf"(?:{_STRING}|{_NUMBER}|true|false|null)"
-_WS = r"[ \t\n\r]*"
-FLAT_ARRAY_PATTERN = rf"^{_WS}\[{_WS}(?:{_SCALAR}(?:{_WS},{_WS}{_SCALAR})*)?{_WS}\]{_WS}$"
-ARRAY_TEXT_PATTERN = rf"^{_WS}\[.*\]{_WS}$"
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+STRING = r'"[^"\\\x00-\x1f]*+"'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+SCALAR = rf"(?:{STRING}|{NUMBER}|true|false|null)"
+JSON_WS = r"[ \t\n\r]+"
+ARRAY_TEXT = r"(?s)^[ \t\n\r]*+\[.*\][ \t\n\r]*+$"
 
 
 def decode_array_text(text: Column) -> Column:
     """JSON array text -> array<string>; NULL when the text is not a JSON array."""
     parsed = F.from_json(text, "array<string>")
-    tokens = F.regexp_extract_all(text, F.lit(_SCALAR), 0)
+    shadow = F.regexp_replace(text, F.lit(ESCAPE), F.lit("_"))
+    tokens = F.regexp_extract_all(shadow, F.lit(SCALAR), 0)
+    shape = F.regexp_replace(F.regexp_replace(shadow, F.lit(SCALAR), F.lit("X")), F.lit(JSON_WS), F.lit(""))
+    flat_shape = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit("X"), F.size(tokens)), ","), F.lit("]"))
     exact = F.transform(
         tokens,
         lambda tok, i: F.when(tok == F.lit("null"), F.lit(None).cast("string"))
         .when(tok.startswith('"'), F.get(parsed, i))
         .otherwise(tok),
     )
-    return F.when(text.rlike(FLAT_ARRAY_PATTERN), exact).when(
-        text.rlike(f"(?s){ARRAY_TEXT_PATTERN}"), parsed
-    )
+    return F.when(shape == flat_shape, exact).when(text.rlike(ARRAY_TEXT), parsed)
 
 
 def decode_array_bytes(value: Column) -> Column:

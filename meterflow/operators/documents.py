@@ -130,3 +130,82 @@ def with_id(docs: DataFrame, doc_id: Column) -> DataFrame:
     body = F.col("doc").substr(F.lit(2), F.length(F.col("doc")))
     sep = F.when(body == F.lit("}"), F.lit("")).otherwise(F.lit(","))
     return docs.withColumn("_id", doc_id).withColumn("doc", F.concat(head, sep, body))
+
+
+def merge_objects(left: Column, right: Column) -> Column:
+    """Concatenate the members of two JSON object texts into one object."""
+    l_body = left.substr(F.lit(1), F.length(left) - 1)
+    r_body = right.substr(F.lit(2), F.length(right))
+    sep = F.when((l_body == F.lit("{")) | (r_body == F.lit("}")), F.lit("")).otherwise(F.lit(","))
+    return F.concat(l_body, sep, r_body)
+
+
+def pack_partition_documents(
+    records: DataFrame,
+    layout: str,
+    chunk_size: int = CHUNK_SIZE,
+    group: tuple[str, ...] = ("topic", "partition"),
+    order: str = "offset",
+) -> DataFrame:
+    """Pack decoded records into documents of one topic partition each, in offset order.
+
+    Records (topic, partition, offset, fields) are numbered within their
+    partition; every ``chunk_size`` consecutive records form one document whose
+    id is derived from topic, partition and first offset, so packing the same
+    records again yields the same ids. Each document also stores its topic,
+    partition and the offsets of its readings.
+    Returns (_id, n_records, doc).
+    """
+    from meterflow.operators.ordering import number_within
+
+    numbered = number_within(records, list(group), order, out="_seq")
+    staged = numbered.select(
+        *group,
+        (F.col("_seq") / F.lit(chunk_size)).cast("bigint").alias("_chunk"),
+        F.struct(
+            (F.col("_seq") % chunk_size).cast("int").alias("j"),
+            F.col(order).alias("offset"),
+            F.col("fields").alias("fields"),
+        ).alias("_entry"),
+    )
+    gathered = staged.groupBy(*group, "_chunk").agg(F.array_sort(F.collect_list("_entry")).alias("_entries"))
+    first = F.col("_entries")[0]["offset"]
+    doc_id = F.format_string("%s-%d-%020d", F.col("topic"), F.col("partition"), first)
+    meta = F.struct(
+        doc_id.alias("_id"),
+        F.col("topic"),
+        F.col("partition"),
+        F.transform("_entries", lambda x: x["offset"]).alias("offsets"),
+    )
+    if layout == "indexed":
+        members = F.map_from_entries(F.transform("_entries", lambda x: F.struct(x["j"].cast("string"), x["fields"])))
+        doc = merge_objects(F.to_json(meta), F.to_json(members, {"ignoreNullFields": "false"}))
+    elif layout == "results":
+        body = F.struct(meta["_id"].alias("_id"), meta["topic"].alias("topic"), meta["partition"].alias("partition"),
+                        meta["offsets"].alias("offsets"),
+                        F.transform("_entries", lambda x: x["fields"]).alias("results"))
+        doc = F.to_json(body, {"ignoreNullFields": "false"})
+    else:
+        raise ValueError(f"layout must be indexed or results, not {layout!r}")
+    return gathered.select(doc_id.alias("_id"), F.size("_entries").alias("n_records"), doc.alias("doc"))
+
+
+PARTITION_DOC = "struct<_id:string,topic:string,partition:int,offsets:array<bigint>,results:array<string>>"
+
+
+def partition_document_readings(docs: DataFrame, layout: str) -> DataFrame:
+    """Readings of documents written by ``pack_partition_documents``: partition, offset, fields."""
+    meta = F.from_json(F.col("doc"), PARTITION_DOC)
+    staged = skip_design(docs).select(
+        "_id", "doc", meta["partition"].alias("partition"), meta["offsets"].alias("_offsets"), meta["results"].alias("_results")
+    )
+    if layout == "results":
+        rows = staged.select("partition", "_offsets", F.posexplode("_results").alias("pos", "_text"))
+        fields = ja.decode_array_text(F.col("_text"))
+    else:
+        members = F.from_json(F.col("doc"), "map<string,string>")
+        rows = staged.select("partition", "_offsets", F.explode(members).alias("_key", "_text")).filter(
+            F.col("_key").rlike(NUMERIC_KEY)
+        ).withColumn("pos", F.col("_key").try_cast("int"))
+        fields = ja.decode_array_text(F.col("_text"))
+    return rows.select("partition", F.get(F.col("_offsets"), F.col("pos")).alias("offset"), fields.alias("fields"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterflow.operators import energy, readings
+from meterflow.schema import READING_FIELDS
+from meterflow.session import work_dir
 from meterflow.sources.tables import read_table
 
 LOCATION = ("src_file", "line_no")
@@ -64,3 +67,34 @@ def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_readings_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed valid lines with their file and line number."""
     return valid_readings(spark, tables_dir, keep=LOCATION)
+
+
+def flag_lines(rows: DataFrame) -> DataFrame:
+    return readings.parse_readings(rows, on_error="flag", keep=LOCATION)
+
+
+def quarantine_lines(rows: DataFrame) -> DataFrame:
+    """Invalid lines with their raw fields and the first bad field."""
+    raw = rows.select(*LOCATION, *[F.col(c).alias(f"raw_{c}") for c in READING_FIELDS], *READING_FIELDS)
+    flagged = readings.parse_readings(raw, on_error="flag", keep=(*LOCATION, *[f"raw_{c}" for c in READING_FIELDS]))
+    return flagged.filter(F.col("error").isNotNull()).select(
+        *LOCATION, *[F.col(f"raw_{c}").alias(c) for c in READING_FIELDS], "error"
+    )
+
+
+def parse_readings_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line typed or flagged with its first bad field; invalid lines go to a quarantine table."""
+    rows = read_table(spark, tables_dir, "reading_rows")
+    quarantine = work_dir(spark, "reading-quarantine")
+    quarantine_lines(rows).write.mode("overwrite").parquet(quarantine)
+    return flag_lines(rows)
+
+
+def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid lines per export file and first failing field."""
+    flagged = flag_lines(read_table(spark, tables_dir, "reading_rows"))
+    return (
+        flagged.filter(F.col("error").isNotNull())
+        .groupBy("src_file", F.col("error").alias("field"))
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
