@@ -20,7 +20,7 @@ from meterflow.sources import documents as store
 from meterflow.sources import topics
 from meterflow.sources.tables import table_path
 from meterflow.streaming import jobs
-from meterflow.streaming.runner import read_batches, run_available
+from meterflow.streaming.runner import read_batches, run_available, run_batches
 
 
 def topic_table(tables_dir: str) -> str:
@@ -137,3 +137,57 @@ def csv_through_topic_energy_report(spark: SparkSession, tables_dir: str) -> Dat
     averages = spark.read.parquet(averages_path)
     save_results(averages, f"{folder}/reduced-results", "report")
     return averages
+
+
+SEGMENT_RECORDS = 2000
+
+
+def ingest_with_restart(spark: SparkSession, topic_path: str, job: str, layout: str = "indexed") -> tuple[str, int]:
+    """Ingest a file topic, stopping after the first completed micro-batch and restarting from the checkpoint.
+
+    Returns the store path and the number of batches the first run completed.
+    Raises when any document id or (partition, offset) is stored twice.
+    """
+    folder, checkpoint = _folders(spark, job)
+    store_path = f"{folder}/store"
+    quarantine = f"{folder}/quarantine"
+    first = topics.subscribe(spark, topic_path, max_files_per_trigger=1)
+    stopped = run_batches(jobs.start_ingest(first, store_path, quarantine, checkpoint, layout), batches=1)
+    completed = sum(1 for p in stopped.recentProgress if p.get("numInputRows", 0) > 0)
+    rest = topics.subscribe(spark, topic_path, max_files_per_trigger=4)
+    run_available(jobs.start_ingest(rest, store_path, quarantine, checkpoint, layout))
+    docs = store.read_store(spark, store_path)
+    twice = docs.groupBy("_id").count().filter(F.col("count") > 1).limit(1).collect()
+    if twice:
+        raise RuntimeError(f"document {twice[0]['_id']} was stored twice")
+    stored = jobs.read_ingested(spark, store_path, layout)
+    repeated = stored.groupBy("partition", "offset").count().filter(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise RuntimeError(f"record {repeated[0]['partition']}:{repeated[0]['offset']} was stored twice")
+    return store_path, completed
+
+
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the readings topic in two runs around a stop; the store must equal one uninterrupted run."""
+    topic_path = f"{work_dir(spark, 'segmented-topic')}/meter.readings"
+    topics.write_segments(topic_records(spark, tables_dir), topic_path, SEGMENT_RECORDS)
+    store_path, _ = ingest_with_restart(spark, topic_path, "ingest-restart")
+    return jobs.read_ingested(spark, store_path, "indexed")
+
+
+def publish_csv_folder(spark: SparkSession, folder: str, topic_path: str, job: str = "csv-folder-to-topic") -> str:
+    """Run the folder-to-topic stream over every export file now in ``folder``; returns the checkpoint."""
+    work, checkpoint = _folders(spark, job)
+    lines = topics.csv_lines_stream(spark, folder)
+    run_available(jobs.start_csv_to_topic(lines, topic_path, f"{work}/topic-end", checkpoint))
+    return checkpoint
+
+
+def ingest_latest(spark: SparkSession, topic_path: str, store_path: str, work: str) -> None:
+    """One run of the consumer that starts at the newest offset, storing indexed documents.
+
+    The subscription point is kept beside the checkpoint, so a later run stores
+    what arrived in between and nothing from before the first subscription.
+    """
+    stream = topics.subscribe_latest(spark, topic_path, f"{work}/start-offsets")
+    run_available(jobs.start_ingest(stream, store_path, f"{work}/quarantine", f"{work}/checkpoint", "indexed"))
