@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.normal import standardised_cdf
 from meterflow.operators.ordering import _null_safe_join
+from meterflow.session import shuffle_partitions
 
 
 def group_mean_stddev(
@@ -33,18 +34,72 @@ def percentile_name(p: float) -> str:
 
 
 def group_percentiles(
-    df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str] | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ps: Sequence[float],
+    names: Sequence[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of non-NULL values per group, linear between ranks floor and
-    ceil of p*(n-1). Spark's ``percentile`` keeps one count per distinct value and
-    merges partial maps from every task, so a large group needs memory for its
-    distinct values only."""
+    ceil of p*(n-1) of the sorted values.
+
+    No group is ever gathered in one place, however large: the values are
+    range-partitioned on (keys, value, row hash), so a large group is cut into
+    slices across many tasks, and each task sorts its slice. Counting each
+    slice and summing the counts of earlier slices gives every row its rank in
+    its group; only the few rows at the wanted ranks are then picked out and
+    interpolated. The row hash breaks ties between equal values, so a value
+    repeated millions of times is spread over several slices too.
+    """
     names = list(names or [percentile_name(p) for p in ps])
-    present = df.filter(F.col(value).isNotNull())
-    agg = present.groupBy(*keys).agg(
-        F.percentile(F.col(value).cast("double"), F.array(*[F.lit(float(p)) for p in ps])).alias("_ps")
+    spark = df.sparkSession
+    n_slices = partitions or shuffle_partitions(spark)
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    base = df.filter(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("_v"), tie.alias("_tie")
+    )
+    order = [*keys, "_v", "_tie"]
+    ranged = (
+        base.repartitionByRange(n_slices, *order)
+        .sortWithinPartitions(*order)
+        .select(*keys, "_v", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
+    )
+    slices = ranged.groupBy("_slice", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
+    )
+    # One row per slice of a group: a group has at most as many slices as there are partitions.
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    slices = slices.select(
+        *keys,
+        "_n",
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint").alias("_start"),
+        F.sum("_n").over(whole).alias("_total"),
+    )
+    positions = [F.lit(float(p)) * (F.col("_total") - 1) for p in ps]
+    wanted = F.array_distinct(
+        F.array(*[F.floor(x).cast("bigint") for x in positions], *[F.ceil(x).cast("bigint") for x in positions])
+    )
+    targets = (
+        slices.select(*keys, "_n", "_first", "_start", "_total", F.explode(wanted).alias("_rank"))
+        .filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_n")))
+        .select(*keys, "_total", "_rank", (F.col("_rank") - F.col("_start") + F.col("_first")).alias("_at_row"))
+    )
+    picked = targets.join(ranged.select("_row", "_v"), targets["_at_row"] == ranged["_row"])
+    # At most two picked rows per percentile and group.
+    gathered = picked.groupBy(*keys).agg(
+        F.first("_total").alias("_total"),
+        F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"),
     )
-    return agg.select(*keys, *[F.col("_ps")[i].alias(name) for i, name in enumerate(names)])
+    out = []
+    for p, name in zip(ps, names):
+        pos = F.lit(float(p)) * (F.col("_total") - 1)
+        lo, hi = F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint")
+        v_lo, v_hi = F.element_at("_at", lo), F.element_at("_at", hi)
+        out.append(F.when(lo == hi, v_lo).otherwise(v_lo + (pos - lo) * (v_hi - v_lo)).alias(name))
+    return gathered.select(*keys, *out)
 
 
 def approx_group_percentiles(

@@ -51,13 +51,13 @@ def timing_statistics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_runs"),
         F.avg("time_elapsed").alias("mean_time"),
         F.stddev_samp("time_elapsed").alias("stddev_time"),
-        F.percentile("time_elapsed", F.array(*[F.lit(p) for p in TAIL])).alias("_ps"),
         F.min("time_elapsed").alias("fastest"),
         F.max("time_elapsed").alias("slowest"),
     )
-    return summary.select(
+    tails = stats.group_percentiles(runs, SETTING, "time_elapsed", TAIL)
+    return summary.join(tails, list(SETTING)).select(
         *SETTING, "n_runs", "mean_time", "stddev_time",
-        *[F.col("_ps")[i].alias(stats.percentile_name(p)) for i, p in enumerate(TAIL)],
+        *[stats.percentile_name(p) for p in TAIL],
         "fastest", "slowest",
     )
 
@@ -120,16 +120,15 @@ def fleet_plug_average_percentiles(spark: SparkSession, tables_dir: str) -> Data
         ).alias("m")
     ).select("m.measure", "m.v")
     finite = measures.filter(stats.finite(F.col("v")))
-    summary = finite.groupBy("measure").agg(
-        F.count(F.lit(1)).alias("n_plugs"),
-        F.percentile("v", F.array(*[F.lit(p) for p in (0.5, *TAIL)])).alias("_ps"),
-    )
+    ps = (0.5, *TAIL)
+    counts = finite.groupBy("measure").agg(F.count(F.lit(1)).alias("n_plugs"))
+    tails = stats.group_percentiles(finite, ["measure"], "v", ps)
     names = measure_names(averages)
-    joined = names.join(summary, "measure", "left")
+    joined = names.join(counts, "measure", "left").join(tails, "measure", "left")
     return joined.select(
         "measure",
         F.coalesce(F.col("n_plugs"), F.lit(0)).cast("bigint").alias("n_plugs"),
-        *[F.col("_ps")[i].alias(stats.percentile_name(p)) for i, p in enumerate((0.5, *TAIL))],
+        *[stats.percentile_name(p) for p in ps],
     )
 
 
