@@ -27,17 +27,22 @@ ARRAY_TEXT = r"(?s)^[ \t\n\r]*+\[.*\][ \t\n\r]*+$"
 
 
 def decode_array_text(text: Column) -> Column:
-    """JSON array text -> array<string>; NULL when the text is not a JSON array."""
+    """JSON array text -> array<string>; NULL when the text is not a JSON array.
+
+    Each input expression is evaluated once per value: the tokens and Spark's
+    parse are zipped before the per-element choice, because an outer column
+    used inside a lambda would be evaluated again for every element.
+    """
     parsed = F.from_json(text, "array<string>")
     shadow = F.regexp_replace(text, F.lit(ESCAPE), F.lit("_"))
     tokens = F.regexp_extract_all(shadow, F.lit(SCALAR), 0)
     shape = F.regexp_replace(F.regexp_replace(shadow, F.lit(SCALAR), F.lit("X")), F.lit(JSON_WS), F.lit(""))
     flat_shape = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit("X"), F.size(tokens)), ","), F.lit("]"))
     exact = F.transform(
-        tokens,
-        lambda tok, i: F.when(tok == F.lit("null"), F.lit(None).cast("string"))
-        .when(tok.startswith('"'), F.get(parsed, i))
-        .otherwise(tok),
+        F.arrays_zip(tokens.alias("token"), parsed.alias("parsed")),
+        lambda e: F.when(e["token"] == F.lit("null"), F.lit(None).cast("string"))
+        .when(e["token"].startswith('"'), e["parsed"])
+        .otherwise(e["token"]),
     )
     return F.when(shape == flat_shape, exact).when(text.rlike(ARRAY_TEXT), parsed)
 

@@ -61,7 +61,10 @@ def parse_readings(
         )
     out = [*keep, *READING_FIELDS]
     if on_error == "drop":
-        return staged.filter(F.col(ERROR).isNull()).select(*out)
+        # A 0-or-1 row generator instead of a filter: a filter would be pushed
+        # below the typing projection and evaluate every field rule twice.
+        kept = F.when(F.col(ERROR).isNull(), F.array(F.struct(*out))).otherwise(F.array())
+        return staged.select(F.inline(kept))
     if on_error == "flag":
         valid = F.col(ERROR).isNull()
         return staged.select(
