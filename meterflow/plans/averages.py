@@ -15,7 +15,7 @@ LOCATION = ("src_file", "line_no")
 
 def valid_readings(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     """Valid readings of the CSV export lines; invalid and header lines left out."""
-    rows = read_table(spark, tables_dir, "reading_rows")
+    rows = read_table(spark, tables_dir, "reading_rows", spread=True)
     return readings.parse_readings(rows, on_error="drop", keep=keep)
 
 
@@ -60,7 +60,7 @@ def events_fleet_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_readings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines; the job fails on the first invalid line, naming its file and line."""
-    rows = read_table(spark, tables_dir, "reading_rows")
+    rows = read_table(spark, tables_dir, "reading_rows", spread=True)
     return readings.parse_readings(rows, on_error="fail", keep=LOCATION, location=LOCATION)
 
 
@@ -84,7 +84,7 @@ def quarantine_lines(rows: DataFrame) -> DataFrame:
 
 def parse_readings_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line typed or flagged with its first bad field; invalid lines go to a quarantine table."""
-    rows = read_table(spark, tables_dir, "reading_rows")
+    rows = read_table(spark, tables_dir, "reading_rows", spread=True)
     quarantine = work_dir(spark, "reading-quarantine")
     quarantine_lines(rows).write.mode("overwrite").parquet(quarantine)
     return flag_lines(rows)
@@ -92,7 +92,7 @@ def parse_readings_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid lines per export file and first failing field."""
-    flagged = flag_lines(read_table(spark, tables_dir, "reading_rows"))
+    flagged = flag_lines(read_table(spark, tables_dir, "reading_rows", spread=True))
     return (
         flagged.filter(F.col("error").isNotNull())
         .groupBy("src_file", F.col("error").alias("field"))

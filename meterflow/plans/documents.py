@@ -21,12 +21,12 @@ log = logging.getLogger(__name__)
 CHUNK = docs_ops.CHUNK_SIZE
 
 
-def chunk_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "chunk_docs")
+def chunk_docs(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "chunk_docs", spread=spread)
 
 
-def indexed_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "indexed_docs")
+def indexed_docs(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "indexed_docs", spread=spread)
 
 
 def scan_chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,12 +60,12 @@ def indexed_readings(docs: DataFrame, observation=None) -> DataFrame:
 
 def plug_averages_from_chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages over every reading of the results-layout documents."""
-    return energy.plug_averages(chunk_readings(chunk_docs(spark, tables_dir)))
+    return energy.plug_averages(chunk_readings(chunk_docs(spark, tables_dir, spread=True)))
 
 
 def plug_averages_from_indexed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages over every reading of the indexed-layout documents."""
-    return energy.plug_averages(indexed_readings(indexed_docs(spark, tables_dir)))
+    return energy.plug_averages(indexed_readings(indexed_docs(spark, tables_dir, spread=True)))
 
 
 def document_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reading_rows")
 
 
-def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages")
+def topic_records(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "topic_messages", spread=spread)
 
 
 def scan_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def encode_reading_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings-topic records decoded to text arrays, with a decodable flag."""
-    return records.decode_messages(records.readings_records(topic_records(spark, tables_dir)))
+    return records.decode_messages(records.readings_records(topic_records(spark, tables_dir, spread=True)))
 
 
 def first_topic_messages(spark: SparkSession, tables_dir: str, n: int = FIRST_MESSAGES) -> DataFrame:
@@ -98,9 +98,9 @@ def topic_readings(records_df: DataFrame, observation: Observation | None = None
 def parse_topic_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed valid readings of the readings topic; records left out are counted as it runs."""
     observation = Observation("topic_readings")
-    return topic_readings(topic_records(spark, tables_dir), observation)
+    return topic_readings(topic_records(spark, tables_dir, spread=True), observation)
 
 
 def plug_averages_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages straight from the readings topic's records."""
-    return energy.plug_averages(topic_readings(topic_records(spark, tables_dir)))
+    return energy.plug_averages(topic_readings(topic_records(spark, tables_dir, spread=True)))

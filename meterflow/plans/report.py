@@ -91,10 +91,10 @@ def run_energy_report(
 def energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages over the results-layout documents, saved and summarised."""
     store = f"{work_dir(spark, 'result-store')}/reduced-results"
-    return run_energy_report(chunk_docs(spark, tables_dir), "results", store).averages
+    return run_energy_report(chunk_docs(spark, tables_dir, spread=True), "results", store).averages
 
 
 def energy_report_from_indexed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages over the indexed-layout documents, saved and summarised."""
     store = f"{work_dir(spark, 'result-store')}/reduced-results"
-    return run_energy_report(indexed_docs(spark, tables_dir), "indexed", store).averages
+    return run_energy_report(indexed_docs(spark, tables_dir, spread=True), "indexed", store).averages

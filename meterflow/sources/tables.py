@@ -3,11 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table; with ``spread``, ready for CPU-heavy row work.
+
+    With ``spread``, a table stored in fewer file splits than the cluster has cores (a small
+    table, or one written as a single row group) is spread over that many
+    partitions by a hash of each row's content, so that the CPU-heavy typing
+    and decoding that follow use every core. Large tables already arrive in
+    many splits and are returned as scanned, with no extra shuffle. The hash is
+    of the content, so a retried task sends every row to the same place.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
