@@ -141,9 +141,11 @@ def cdf_scores(df: DataFrame, keys: Sequence[str], value: str, out: str = "cdf")
     if keys:
         joined = _left_null_safe_join(df, stats, keys)
     else:
-        mean = stats.select("_mean").scalar()
-        sd = stats.select("_sd").scalar()
-        joined = df.withColumns({"_mean": mean, "_sd": sd})
+        # One group: its two statistics come back as one row and become literals.
+        whole = stats.first()
+        joined = df.withColumns(
+            {"_mean": F.lit(whole["_mean"]).cast("double"), "_sd": F.lit(whole["_sd"]).cast("double")}
+        )
     return joined.withColumn(
         out, standardised_cdf(F.col(value).cast("double"), F.col("_mean"), F.col("_sd"))
     ).drop("_mean", "_sd")
