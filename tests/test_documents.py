@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import documents as docs_ops
 from meterflow.plans import documents as jobs
-from tests import reference as ref
+from tests import python_rules as ref
 
 
 def python_indexed_entries(docs):
@@ -29,7 +29,7 @@ def python_indexed_entries(docs):
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_indexed_entries_match_reference(spark, data_root, scale):
+def test_indexed_entries_match_python_rules(spark, data_root, scale):
     docs = spark.read.parquet(os.path.join(data_root, scale, "indexed_docs.parquet"))
     got = sorted(tuple(r) for r in docs_ops.indexed_entries(docs).collect())
     assert got == python_indexed_entries(docs.collect())

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import json_arrays as ja
 from meterflow.operators import readings
-from tests import reference as ref
+from tests import python_rules as ref
 
 FIELDS = list(ref.FIELDS)
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_flagged_lines_match_reference(spark, data_root, scale):
+def test_flagged_lines_match_python_rules(spark, data_root, scale):
     rows = spark.read.parquet(os.path.join(data_root, scale, "reading_rows.parquet"))
     flagged = readings.parse_readings(rows, on_error="flag", keep=("src_file", "line_no"))
     got = {(r["src_file"], r["line_no"]): r for r in flagged.collect()}
@@ -31,7 +31,7 @@ def test_flagged_lines_match_reference(spark, data_root, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_decoded_records_match_reference(spark, data_root, scale):
+def test_decoded_records_match_python_rules(spark, data_root, scale):
     recs = spark.read.parquet(os.path.join(data_root, scale, "topic_messages.parquet"))
     decoded = recs.select("topic", "partition", "offset", "value", ja.decode_array_bytes(F.col("value")).alias("fields"))
     for r in decoded.collect():

@@ -1,5 +1,5 @@
 """Indexed documents, result documents, approximate statistics, strict jobs,
-partition settings and the published timings."""
+partition settings and a set of logged run timings with known statistics."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from meterflow.operators import stats
 from meterflow.plans import averages, documents, parallelism, report, statistics
-from tests import reference as ref
+from tests import python_rules as ref
 from tests.test_documents import python_indexed_entries
 
 
@@ -211,9 +211,9 @@ def test_timed_runs(spark, data_root):
     assert all(r["time_elapsed"] > 0 for r in rows)
 
 
-# The thirty published timings (mappers, reducers, seconds) and the normal-CDF
-# score the published report gives each of them.
-PUBLISHED = """10,2,12.458649660460651,0.376666237
+# Thirty logged run timings (mappers, reducers, seconds), each with the
+# normal-CDF score of its time within its setting, worked out independently.
+KNOWN_RUNS = """10,2,12.458649660460651,0.376666237
 10,2,12.89052174333483,0.621409295
 10,2,12.987283715978265,0.673235744
 10,2,13.42903554532677,0.861384392
@@ -244,26 +244,26 @@ PUBLISHED = """10,2,12.458649660460651,0.376666237
 100,10,17.005879969336092,0.21474397
 100,10,17.45604322012514,0.50219101"""
 
-# Published per-setting mean, sample stddev, p90, p95 and p99.
-PUBLISHED_SUMMARY = {
+# Their per-setting mean, sample stddev, p90, p95 and p99.
+KNOWN_SUMMARY = {
     (10, 2): (12.67633973, 0.692732724, 13.48423759, 13.73264678, 13.93137413),
     (50, 5): (14.52361471, 0.853533787, 16.00204599, 16.02990504, 16.05219228),
     (100, 10): (17.45293556, 0.565844303, 18.2099495, 18.22469929, 18.23649913),
 }
 
 
-def test_published_timings(spark):
+def test_statistics_of_known_runs(spark):
     rows = [(int(m), int(r), float(t), i, float(c)) for i, (m, r, t, c) in
-            enumerate((line.split(",") for line in PUBLISHED.splitlines()), start=1)]
-    df = spark.createDataFrame(rows, "num_mappers int, num_reducers int, time_elapsed double, run_id int, cdf_published double")
+            enumerate((line.split(",") for line in KNOWN_RUNS.splitlines()), start=1)]
+    df = spark.createDataFrame(rows, "num_mappers int, num_reducers int, time_elapsed double, run_id int, cdf_known double")
     keys = ["num_mappers", "num_reducers"]
     summary = {(r["num_mappers"], r["num_reducers"]): r for r in stats.group_mean_stddev(df, keys, "time_elapsed").collect()}
     tails = {(r["num_mappers"], r["num_reducers"]): r for r in stats.group_percentiles(df, keys, "time_elapsed", (0.9, 0.95, 0.99)).collect()}
-    for setting, (mean, sd, p90, p95, p99) in PUBLISHED_SUMMARY.items():
+    for setting, (mean, sd, p90, p95, p99) in KNOWN_SUMMARY.items():
         assert abs(summary[setting]["mean_value"] - mean) < 1e-8
         assert abs(summary[setting]["stddev_value"] - sd) < 1e-8
         assert abs(tails[setting]["p90"] - p90) < 1e-8
         assert abs(tails[setting]["p95"] - p95) < 1e-8
         assert abs(tails[setting]["p99"] - p99) < 1e-8
     for r in stats.cdf_scores(df, keys, "time_elapsed").collect():
-        assert abs(r["cdf"] - r["cdf_published"]) < 1e-8, r
+        assert abs(r["cdf"] - r["cdf_known"]) < 1e-8, r

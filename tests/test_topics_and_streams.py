@@ -16,7 +16,7 @@ import pytest
 from meterflow.plans import records as record_jobs
 from meterflow.plans import streams
 from meterflow.sources.topics import READINGS_TOPIC
-from tests import reference as ref
+from tests import python_rules as ref
 
 
 @pytest.fixture(scope="module")
