@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +77,12 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten timed runs of the per-plug averages under each setting, appended to a timings table.
 
-    Each run starts a fresh sibling session, builds the averages over the typed
-    readings in M partitions and writes them; the wall time of that write (the
-    grouping and the collection of its result) is the run's time. Every run's
-    rows are checked against the plain per-plug averages.
+    Each run starts a fresh sibling session and places the typed readings in
+    exactly M cached partitions before the clock starts, so reading and
+    parsing stay outside the timing. The timed part is the grouping into R
+    shuffle partitions and the collection of its result, written to the shared
+    work folder rather than to the driver, so the result size never matters.
+    Every run's rows are checked against the plain per-plug averages.
     """
     folder = work_dir(spark, "timed-runs")
     readings_path = typed_readings_table(spark, tables_dir, folder)
@@ -89,12 +92,15 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows = []
         for iteration in range(1, RUNS_PER_SETTING + 1):
             with derived_session(spark, setting_conf(reducers)) as session:
-                readings = session.read.parquet(readings_path)
-                run_path = f"{folder}/runs/m{mappers}-r{reducers}-i{iteration}"
-                averages = averages_with_partitions(readings, mappers)
-                start = time.perf_counter()
-                averages.write.mode("overwrite").parquet(run_path)
-                elapsed = time.perf_counter() - start
+                placed = session.read.parquet(readings_path).repartition(mappers).persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    placed.count()
+                    run_path = f"{folder}/runs/m{mappers}-r{reducers}-i{iteration}"
+                    start = time.perf_counter()
+                    energy.plug_averages(placed).write.mode("overwrite").parquet(run_path)
+                    elapsed = time.perf_counter() - start
+                finally:
+                    placed.unpersist()
             if not _same_rows(spark.read.parquet(run_path), expected):
                 raise RuntimeError(f"run {iteration} of setting ({mappers}, {reducers}) differs")
             rows.append((mappers, reducers, iteration, elapsed))
