@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.normal import standardised_cdf
 from meterflow.operators.ordering import _null_safe_join
-from meterflow.session import shuffle_partitions
+from meterflow.session import checkpoint_root, shuffle_partitions
 
 
 def group_mean_stddev(
@@ -65,6 +65,12 @@ def group_percentiles(
         .sortWithinPartitions(*order)
         .select(*keys, "_v", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
     )
+    # The slice counts and the picking below must see one and the same range
+    # partitioning. Spark reuses the one range exchange for both; where exchange
+    # reuse is turned off, the sliced rows are checkpointed instead.
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        checkpoint_root(spark)
+        ranged = ranged.checkpoint()
     slices = ranged.groupBy("_slice", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
     )

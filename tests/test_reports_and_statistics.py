@@ -267,3 +267,16 @@ def test_statistics_of_known_runs(spark):
         assert abs(tails[setting]["p99"] - p99) < 1e-8
     for r in stats.cdf_scores(df, keys, "time_elapsed").collect():
         assert abs(r["cdf"] - r["cdf_known"]) < 1e-8, r
+
+
+def test_percentiles_without_exchange_reuse(spark):
+    # Made-up values: one large group with many repeated values, one tiny group.
+    rows = [("hot", float(i % 7)) for i in range(5000)] + [("cold", 1.0), ("cold", 4.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    want = {r["k"]: (r["p50"], r["p90"]) for r in stats.group_percentiles(df, ["k"], "v", (0.5, 0.9)).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["k"]: (r["p50"], r["p90"]) for r in stats.group_percentiles(df, ["k"], "v", (0.5, 0.9)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == want == {"hot": (3.0, 6.0), "cold": (2.5, 3.7)}
