@@ -159,7 +159,8 @@ FROM reading_rows"""
 
 _READINGS_TOPIC = "topic = 'meter.readings'"
 
-SUBSCRIBE_READINGS_TOPIC = f"""SELECT "partition", "offset", "timestamp", value FROM topic_messages WHERE {_READINGS_TOPIC}"""
+SUBSCRIBE_READINGS_TOPIC = f"""SELECT "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM topic_messages WHERE {_READINGS_TOPIC}"""
 
 FIRST_TOPIC_MESSAGES = f"""SELECT "partition", "offset", value FROM (
   SELECT "partition", "offset", value,
