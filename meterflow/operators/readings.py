@@ -95,10 +95,6 @@ def split_by_property(readings: DataFrame) -> DataFrame:
     )
 
 
-def finite(col: Column) -> Column:
-    return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != F.lit(float("inf")))
-
-
 def conform_events_readings(events: DataFrame) -> DataFrame:
     """Map an events table (event_id, ts, user_id, event_type, value, props) onto readings.
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.normal import standardised_cdf
-from meterflow.operators.ordering import _null_safe_join
 from meterflow.session import checkpoint_root, shuffle_partitions
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from meterflow.operators import energy, ordering, readings, records
 from meterflow.schema import READING_FIELDS
 from meterflow.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 FILE_ORDER = ("src_file", "line_no")
 FIRST_LINES = 1001
 FIRST_MESSAGES = 12
