@@ -179,12 +179,17 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_ingested(spark, store_path, "indexed")
 
 
-def publish_csv_folder(spark: SparkSession, folder: str, topic_path: str, job: str = "csv-folder-to-topic") -> str:
-    """Run the folder-to-topic stream over every export file now in ``folder``; returns the checkpoint."""
-    work, checkpoint = _folders(spark, job)
+def publish_csv_folder(spark: SparkSession, folder: str, topic_path: str, work: str | None = None) -> str:
+    """Publish every export file in ``folder`` not published before; returns the work folder.
+
+    ``work`` holds the stream's checkpoint and the topic's end offset. Running
+    again with the same ``work`` publishes only files that arrived since; a
+    new ``work`` folder starts from scratch.
+    """
+    work = work or work_dir(spark, "csv-folder-to-topic")
     lines = topics.csv_lines_stream(spark, folder)
-    run_available(jobs.start_csv_to_topic(lines, topic_path, f"{work}/topic-end", checkpoint))
-    return checkpoint
+    run_available(jobs.start_csv_to_topic(lines, topic_path, f"{work}/topic-end", f"{work}/checkpoint"))
+    return work
 
 
 def ingest_latest(spark: SparkSession, topic_path: str, store_path: str, work: str) -> None:

@@ -53,8 +53,11 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_exports(lines: DataFrame, path: str) -> None:
-    """Write lines (src_file, line_no, seven fields) as one headerless CSV folder per file, in line order."""
+def write_exports(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write lines (src_file, line_no, seven fields) as one headerless CSV folder per file, in line order.
+
+    ``mode="append"`` adds files beside those already in ``path``.
+    """
     (
         lines.repartition("src_file")
         .sortWithinPartitions("src_file", "line_no")
@@ -62,6 +65,6 @@ def write_exports(lines: DataFrame, path: str) -> None:
         .write.partitionBy("src_file")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue", "mode")})
         .option("emptyValue", '""')
-        .mode("overwrite")
+        .mode(mode)
         .csv(path)
     )

@@ -33,3 +33,25 @@ def test_exports_round_trip_in_file_order(spark, scratch_dir):
     got = sorted((os.path.basename(os.path.dirname(r["src_file"])).split("=", 1)[1], r["line_no"], *[r[f] for f in FIELDS])
                  for r in back)
     assert got == sorted(_made_up_lines())
+
+
+def test_folder_to_topic_publishes_new_files_once(spark, scratch_dir):
+    import json
+
+    from meterflow.plans.streams import publish_csv_folder
+    from meterflow.sources import topics
+
+    rows = _made_up_lines()
+    a = [r for r in rows if r[0] == "a.csv"][:300]
+    b = [r for r in rows if r[0] == "b.csv"][:200]
+    folder = os.path.join(scratch_dir, "exports")
+    topic_path = os.path.join(scratch_dir, "topic")
+    exports.write_exports(spark.createDataFrame(a, SCHEMA), folder)
+    work = publish_csv_folder(spark, folder, topic_path)
+    exports.write_exports(spark.createDataFrame(b, SCHEMA), folder, mode="append")
+    publish_csv_folder(spark, folder, topic_path, work)
+    publish_csv_folder(spark, folder, topic_path, work)
+    records = sorted(topics.read_topic(spark, topic_path).select("offset", "value").collect())
+    assert [r["offset"] for r in records] == list(range(len(a) + len(b)))
+    got = [json.loads(bytes(r["value"]).decode("utf-8")) for r in records]
+    assert got == [list(r[2:]) for r in a] + [list(r[2:]) for r in b]
