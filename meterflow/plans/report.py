@@ -5,7 +5,8 @@ plug and writes the averages once to the shared work folder. While that pass
 runs, observed metrics count the documents, the documents lacking a results
 field and the readings left out as invalid, so the checks cost no second scan.
 The written averages then feed both the result documents (at most 1,000 plug
-rows each, in plug-key order, ids unique per run) and the fleet averages.
+rows each, in plug-key order, ids unique per run) and the fleet averages,
+which are logged and kept, with the counts, in a one-row report table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,14 @@ class EnergyReport:
     document_counts: dict
     reading_counts: dict
     store_path: str
+    report_path: str
+
+
+# One row per run: what was read, what was left out, and the fleet averages.
+REPORT = (
+    "run_id string, n_documents bigint, n_without_results bigint, n_readings bigint, n_invalid bigint, "
+    "avg_work double, avg_load double, n_plugs bigint"
+)
 
 
 def _document_metrics(docs: DataFrame, layout: str, observation: Observation) -> DataFrame:
@@ -69,7 +78,8 @@ def run_energy_report(
     typed = readings.parse_readings(
         _entries(kept, layout), on_error="drop", array_col="fields", observation=reading_obs
     )
-    averages_path = f"{work_dir(spark, 'energy-report')}/averages"
+    work = work_dir(spark, "energy-report")
+    averages_path = f"{work}/averages"
     energy.plug_averages(typed).write.mode("overwrite").parquet(averages_path)
     averages = spark.read.parquet(averages_path)
     document_counts = doc_obs.get
@@ -85,7 +95,14 @@ def run_energy_report(
         reading_counts.get("n_invalid"),
         fleet,
     )
-    return EnergyReport(averages, fleet, document_counts, reading_counts, result_store)
+    report_path = f"{work}/report"
+    spark.createDataFrame(
+        [(run_id, *[document_counts.get(k) for k in ("n_documents", "n_without_results")],
+          *[reading_counts.get(k) for k in ("n_rows", "n_invalid")],
+          fleet["avg_work"], fleet["avg_load"], fleet["n_plugs"])],
+        REPORT,
+    ).write.mode("overwrite").parquet(report_path)
+    return EnergyReport(averages, fleet, document_counts, reading_counts, result_store, report_path)
 
 
 def energy_report(spark: SparkSession, tables_dir: str) -> DataFrame:

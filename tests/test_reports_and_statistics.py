@@ -52,6 +52,8 @@ def test_energy_report_counts_and_saves(spark, tables, scratch_dir):
     saved = documents.read_results(spark, os.path.join(scratch_dir, "results")).collect()
     assert _averages(saved).keys() == _averages(run.averages.collect()).keys()
     assert run.fleet["n_plugs"] == len(saved)
+    kept = spark.read.parquet(run.report_path).first()
+    assert (kept["run_id"], kept["n_documents"], kept["n_plugs"]) == ("check", len(plain), len(saved))
 
 
 def test_indexed_record_counts(spark, tables):
