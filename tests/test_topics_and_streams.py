@@ -192,3 +192,17 @@ def test_latest_subscription_skips_records_present_at_start(spark, scratch_dir):
     streams.ingest_latest(spark, path, store_path, work)
     got = sorted(r["offset"] for r in jobs.read_ingested(spark, store_path, "indexed").collect())
     assert got == list(range(30, 45))
+
+
+def test_topic_jobs_on_odd_tables(spark, odd_tables):
+    rows = spark.read.parquet(os.path.join(odd_tables, "topic_messages.parquet")).collect()
+    decoded = {(r["partition"], r["offset"]): ref.decode_value(r["value"]) for r in rows if r["topic"] == READINGS_TOPIC}
+    got = [(r["partition"], r["offset"], r["fields"], r["decodable"])
+           for r in record_jobs.decode_topic_messages(spark, odd_tables).collect()]
+    assert Counter((p, o, tuple(f) if f is not None else None, d) for p, o, f, d in got) == Counter(
+        (p, o, tuple(f) if f is not None else None, f is not None)
+        for (p, o), f in ((k, decoded[k]) for k in [(r["partition"], r["offset"]) for r in rows if r["topic"] == READINGS_TOPIC])
+    )
+    want = ref.plug_averages(t for t in (_typed(decoded[(r["partition"], r["offset"])])
+                                        for r in rows if r["topic"] == READINGS_TOPIC) if t is not None)
+    _assert_same_averages(_averages(record_jobs.plug_averages_from_topic(spark, odd_tables).collect()), want)
