@@ -206,3 +206,17 @@ def test_topic_jobs_on_odd_tables(spark, odd_tables):
     want = ref.plug_averages(t for t in (_typed(decoded[(r["partition"], r["offset"])])
                                         for r in rows if r["topic"] == READINGS_TOPIC) if t is not None)
     _assert_same_averages(_averages(record_jobs.plug_averages_from_topic(spark, odd_tables).collect()), want)
+
+
+def test_plug_averages_stream_resumes_without_double_counting(spark, tables, scratch_dir, topic_averages):
+    from meterflow.sources import topics
+    from meterflow.streaming import jobs
+    from meterflow.streaming.runner import run_available, run_batches
+
+    path = os.path.join(scratch_dir, "meter.readings")
+    topics.write_segments(spark.read.parquet(os.path.join(tables, "topic_messages.parquet")), path, 500)
+    out, checkpoint = os.path.join(scratch_dir, "averages"), os.path.join(scratch_dir, "checkpoint")
+    first = run_batches(jobs.start_plug_averages(topics.subscribe(spark, path, max_files_per_trigger=1), out, checkpoint), 1)
+    assert any(p.get("numInputRows", 0) > 0 for p in first.recentProgress)
+    run_available(jobs.start_plug_averages(topics.subscribe(spark, path, max_files_per_trigger=4), out, checkpoint))
+    _assert_same_averages(_averages(jobs.read_plug_averages(spark, out).collect()), topic_averages)
