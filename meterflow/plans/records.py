@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import energy, ordering, readings, records
 from meterflow.schema import READING_FIELDS
+from meterflow.session import work_dir
 from meterflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FILE_ORDER = ("src_file", "line_no")
 FIRST_LINES = 1001
 FIRST_MESSAGES = 12
@@ -92,9 +97,18 @@ def topic_readings(records_df: DataFrame, observation: Observation | None = None
 
 
 def parse_topic_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed valid readings of the readings topic; records left out are counted as it runs."""
+    """Typed valid readings of the readings topic, written once to the shared work folder.
+
+    Records left out (undecodable or not a valid reading) are counted while the
+    readings are written, with no second pass, and the count is logged.
+    """
     observation = Observation("topic_readings")
-    return topic_readings(topic_records(spark, tables_dir, spread=True), observation)
+    typed = topic_readings(topic_records(spark, tables_dir, spread=True), observation)
+    path = f"{work_dir(spark, 'topic-readings')}/readings"
+    typed.write.mode("overwrite").parquet(path)
+    counts = observation.get
+    log.info("topic readings: %s records, %s left out", counts.get("n_rows"), counts.get("n_invalid"))
+    return spark.read.parquet(path)
 
 
 def plug_averages_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
