@@ -156,7 +156,9 @@ def approx_plug_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     sketches, so the readings are scanned once.
     """
     readings = valid_readings(spark, tables_dir)
-    plug = F.concat_ws(":", *[F.col(k).cast("string") for k in PLUG_KEYS])
+    # A 64-bit hash of the key: no per-reading string building, and collisions
+    # among even billions of plugs are far rarer than the sketch's own error.
+    plug = F.xxhash64(*[F.col(k) for k in PLUG_KEYS])
     sketches = readings.groupBy("house_id").agg(F.hll_sketch_agg(plug, 14).alias("_sketch"))
     houses = sketches.select("house_id", F.hll_sketch_estimate("_sketch").alias("n_plugs"))
     fleet = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(
