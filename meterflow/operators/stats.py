@@ -54,7 +54,8 @@ def group_percentiles(
     names = list(names or [percentile_name(p) for p in ps])
     spark = df.sparkSession
     n_slices = partitions or shuffle_partitions(spark)
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    # Maps cannot be hashed; every other column takes part in breaking ties.
+    tie = F.xxhash64(*[F.col(c) for c, t in df.dtypes if not t.startswith("map")])
     base = df.filter(F.col(value).isNotNull()).select(
         *keys, F.col(value).cast("double").alias("_v"), tie.alias("_tie")
     )

@@ -282,3 +282,21 @@ def test_percentiles_without_exchange_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert got == want == {"hot": (3.0, 6.0), "cold": (2.5, 3.7)}
+
+
+def test_percentiles_match_numpy_with_null_keys_and_ties(spark):
+    import numpy as np
+
+    # Made-up groups: a NULL key, a large group with heavy ties, single values and a map column to ignore.
+    rng = np.random.default_rng(3)
+    rows = [(None, float(v), {"a": 1}) for v in rng.integers(0, 5, 300)]
+    rows += [("big", float(v), {"b": 2}) for v in rng.normal(0, 1, 4000).round(1)]
+    rows += [("one", 2.5, {}), ("nulls", None, {})]
+    df = spark.createDataFrame(rows, "k string, v double, m map<string,int>")
+    ps = (0.0, 0.5, 0.9, 0.99, 1.0)
+    got = {r["k"]: [r[f"p{round(p * 100)}"] for p in ps] for r in stats.group_percentiles(df, ["k"], "v", ps).collect()}
+    assert set(got) == {None, "big", "one"}
+    for key in got:
+        values = np.array([v for k, v, _ in rows if k == key and v is not None])
+        want = np.quantile(values, ps, method="linear")
+        assert np.allclose(got[key], want, rtol=1e-12, atol=1e-12), (key, got[key], want)
