@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.llm.decisions import version
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
@@ -63,13 +64,13 @@ def _runs(same: Column, window: Column) -> Column:
 class PositionalIndex:
     """Tokenised documents, and on demand the postings of chosen terms.
 
-    ``documents`` holds ``(row, doc_id, words)``, with a row number for each
+    ``documents`` holds ``(row, doc_id, version, words)``, with a row number for each
     document row so that repeated or null ids do no harm.
     """
 
     def __init__(self, space: Workspace, documents: DataFrame):
         self.space = space
-        found = documents.select("doc_id", words(F.col("text")).alias("words"))
+        found = documents.select("doc_id", version().alias("version"), words(F.col("text")).alias("words"))
         self.documents = space.write(found.withColumn("row", F.monotonically_increasing_id()), "documents")
 
     def counts(self, terms: DataFrame) -> DataFrame:
@@ -156,7 +157,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     Reads ``documents(doc_id, text)`` and ``benchmark(item_id, text)`` and
     returns a row a document: ``doc_id``, ``n_words``, ``n_hit`` (words inside a
     repeated window of ``window`` words), ``n_items``, ``items`` (their ids as
-    sorted strings) and ``contaminated`` (at least one word in ``share`` hit).
+    sorted strings), ``contaminated`` (at least one word in ``share`` hit) and
+    ``version`` (hash of the text).
     Null and empty texts have no words and are clean; such items match nothing.
     Repeated document rows are judged each, repeated item ids count once, and a
     null item id is never reported though its words count as hit.
@@ -168,12 +170,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         _covered(F.sort_array(F.collect_set(F.struct("first", "last")))).alias("n_hit"),
         F.sort_array(F.collect_set("item.item_id")).alias("items"),
     )
-    found = index.documents.select("row", "doc_id", F.size("words").cast("long").alias("n_words")).join(hits, "row", "left")
+    found = index.documents.select("row", "doc_id", "version", F.size("words").cast("long").alias("n_words")).join(hits, "row", "left")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     listed = F.coalesce("items", F.array().cast("array<string>"))
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size(listed).cast("long").alias("n_items"), listed.alias("items"),
-        ((n_hit > 0) & (share * n_hit >= F.col("n_words"))).alias("contaminated"),
+        ((n_hit > 0) & (share * n_hit >= F.col("n_words"))).alias("contaminated"), "version",
     )
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import texthash as th
+from meterflow.llm.decisions import version
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
@@ -198,26 +199,26 @@ def identify(documents: DataFrame, learn: Column | None = None, spreads: float =
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; rows where ``learn``
     holds and text and lang are not null teach the models. Returns ``doc_id``,
-    ``lang_pred``, ``score`` (0 to 1, the best language's share of likelihood a
+    ``version`` (hash of the text), ``lang_pred``, ``score`` (0 to 1, the best language's share of likelihood a
     character), ``bits`` (a character under the best model) and ``rejected``.
     Null texts and texts without letters are ``und`` with score 0 and rejected,
     as is everything when nothing can be learned. Other columns are not read.
     """
     space = Workspace(documents.sparkSession, "language-id")
     learn = F.coalesce(learn if learn is not None else F.lit(True), F.lit(False)) & F.col("text").isNotNull() & F.col("lang").isNotNull()
-    documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang", learn.alias("taught"))
+    documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang", version().alias("version"), learn.alias("taught"))
     labelled = documents.filter("taught")
     model = fit(space, labelled) if labelled.take(1) else None
-    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, taught boolean, lang_pred string, bits double, score double"
+    schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, version long, taught boolean, lang_pred string, bits double, score double"
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    scored = documents.select("doc_id", "taught", "text").mapInArrow(lambda batches: _scored(batches, shared.value), schema)
+    scored = documents.select("doc_id", "version", "taught", "text").mapInArrow(lambda batches: _scored(batches, shared.value), schema)
     scored = space.write(scored, "scored")
     # How well the models predict the texts that taught them.
     usual = scored.filter("taught AND lang_pred != 'und'").groupBy("lang_pred").agg(
         (F.avg("bits") + spreads * F.coalesce(F.stddev_pop("bits"), F.lit(0.0))).alias("most")
     )
     odd = (F.col("lang_pred") == UNKNOWN) | (F.col("bits") > F.coalesce("most", F.lit(float("inf"))))
-    return scored.join(usual, "lang_pred", "left").select("doc_id", "lang_pred", "score", "bits", odd.alias("rejected"))
+    return scored.join(usual, "lang_pred", "left").select("doc_id", "version", "lang_pred", "score", "bits", odd.alias("rejected"))
 
 
 def held_out(doc_id: Column) -> Column:

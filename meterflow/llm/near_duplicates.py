@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import texthash as th
+from meterflow.llm.decisions import only, version, without
 from meterflow.llm.linking import connect
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
@@ -100,12 +101,13 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int, bands: int, rows: i
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
+                    part.column("version"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([i[0] for i in ids], pa.int64()),
                     pa.array([i[1] for i in ids], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel())),
                 ],
-                ["doc_id", "n_shingles", "set1", "set2", "bands"],
+                ["doc_id", "version", "n_shingles", "set1", "set2", "bands"],
             )
 
 
@@ -189,18 +191,19 @@ def near_duplicates(
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
 
     Returns a row for each row of ``documents(doc_id, text)``: ``doc_id``,
-    ``n_shingles``, ``component_id`` (smallest doc_id reachable over links) and
-    ``kept`` (whether that is its own). Other columns are not read. Words are
+    ``n_shingles``, ``component_id`` (smallest doc_id reachable over links),
+    ``kept`` (whether that is its own), ``version`` (hash of the text) and
+    ``group`` (a number that all members share; null for one alone). Other columns are not read. Words are
     runs without ASCII white space, A-Z in lower case. A text of fewer than
     ``words`` words is one shingle; null, empty and blank texts have none and
     stay alone. Rows that repeat a doc_id are judged by their own text. A null
     doc_id is no group's name unless all its members have none.
     """
     space = Workspace(documents.sparkSession, "near-duplicates")
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), version().alias("version"))
     sketched = documents.mapInArrow(
         lambda batches: _sketched(batches, words, bands, rows),
-        "doc_id long, n_shingles long, set1 long, set2 long, bands array<long>",
+        "doc_id long, version long, n_shingles long, set1 long, set2 long, bands array<long>",
     )
     sketched = space.write(sketched.withColumn("row", F.monotonically_increasing_id()), "sketched")
     key = ["set1", "set2"]
@@ -234,11 +237,29 @@ def near_duplicates(
     groups = connect(space, space.write(members, "members"), verify, near, verify_buckets)
     labelled = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("copies").alias("size"))
-    named = space.write(labelled.join(names.filter("size > 1"), "component").select(*key, "component_id"), "named")
+    named = space.write(labelled.join(names.filter("size > 1"), "component").select(*key, "component_id", F.col("component").alias("group")), "named")
     own = F.coalesce("component_id", "doc_id")
-    return sketched.join(named, key, "left").select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"))
+    return sketched.join(named, key, "left").select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "version", "group")
+
+
+def distinct_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with one of each group of near duplicates, all columns as they are.
+
+    The smallest doc_id stays, of rows that share it one text, and of rows that
+    repeat that one row.
+    """
+    space = Workspace(documents.sparkSession, "distinct-documents")
+    name = F.struct("doc_id", "version")
+    grouped = near_duplicates(documents).filter("group IS NOT NULL").groupBy("group", "doc_id", "version").agg(F.count("*").alias("rows"))
+    grouped = space.write(grouped, "grouped")
+    kept = grouped.groupBy("group").agg(F.min(F.when(F.col("doc_id").isNotNull(), name)).alias("named"), F.min(name).alias("any"))
+    judged = grouped.join(kept.select("group", F.coalesce("named", "any").alias("kept")), "group")
+    judged = space.write(judged.select("doc_id", "version", "rows", name.eqNullSafe(F.col("kept")).alias("stays")), "judged")
+    repeated = judged.filter("stays AND rows > 1")
+    once = only(documents, repeated).dropDuplicates(["doc_id", "text"])
+    return without(documents, judged.filter("NOT stays OR rows > 1")).unionByName(once)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("version", "group")

@@ -33,7 +33,7 @@ def all_pairs(rows, percent=85):
 
 
 def ordered(rows):
-    return sorted(map(tuple, rows), key=str)
+    return sorted((tuple(r)[:4] for r in rows), key=str)
 
 
 def test_groups_equal_all_pairs_comparison(make_documents, prose):
@@ -72,3 +72,13 @@ def test_sketches_estimate_similarity_for_any_set_size():
         a, b = (nd.sketch(np.concatenate([shared, x]), 600) for x in (one, two))
         assert abs((a == b).mean() - 0.8) < 0.08
     assert (nd.sketch(np.array([5], np.uint64), 600) != np.iinfo(np.uint64).max).all()
+
+
+def test_one_document_of_each_group_stays(make_documents, prose):
+    one, two = " ".join(prose(1, 60)), " ".join(prose(2, 60))
+    rows = [(5, one), (3, one), (3, one), (3, one + " more"), (7, two), (None, two), (None, "x y"), (None, "x y"), (8, None), (8, ""), (9, "")]
+    got = nd.distinct_documents(make_documents(rows))
+    assert got.columns == ["doc_id", "text", "lang", "node", "bucket", "row"]
+    found = [tuple(r)[:2] for r in got.collect()]
+    assert sorted(map(str, (r for r in found if r[0] != 3))) == sorted(map(str, [(7, two), (None, "x y"), (8, None), (8, ""), (9, "")]))
+    assert len([r for r in found if r[0] == 3]) == 1
