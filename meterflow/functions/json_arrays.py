@@ -5,7 +5,9 @@ a number keeps its JSON text exactly (``1e3`` stays ``1e3``), ``null`` becomes
 NULL. Flat arrays of scalars are recognised by tokenising them with the JSON
 grammar and checking that nothing but commas and white space lies between the
 tokens, so malformed input (truncated arrays, missing quotes, trailing junk) is
-rejected. Other arrays (nested values) fall back to Spark's JSON reader.
+rejected. Other arrays (nested values) go to Spark's JSON reader, which takes
+the first value it finds; parsing the text inside an object and inside another
+array makes sure that it is one whole value.
 
 The patterns avoid repeated groups: Java's regex engine recurses once per
 repetition of a group, which overflows the stack on long values. Escape
@@ -23,7 +25,14 @@ STRING = r'"[^"\\\x00-\x1f]*+"'
 NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 SCALAR = rf"(?:{STRING}|{NUMBER}|true|false|null)"
 JSON_WS = r"[ \t\n\r]+"
-ARRAY_TEXT = r"(?s)^[ \t\n\r]*+\[.*\][ \t\n\r]*+$"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _whole_array(text: Column) -> Column:
+    """The elements of a text that is exactly one JSON array, or NULL."""
+    value = F.from_json(F.concat(F.lit('{"a":'), text, F.lit("}")), "a array<string>", STRICT)["a"]
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    return F.when(F.size(alone) == 1, value)
 
 
 def decode_array_text(text: Column) -> Column:
@@ -44,7 +53,7 @@ def decode_array_text(text: Column) -> Column:
         .when(e["token"].startswith('"'), e["parsed"])
         .otherwise(e["token"]),
     )
-    return F.when(shape == flat_shape, exact).when(text.rlike(ARRAY_TEXT), parsed)
+    return F.when(shape == flat_shape, exact).otherwise(_whole_array(text))
 
 
 def decode_array_bytes(value: Column) -> Column:

@@ -69,9 +69,21 @@ def plug_averages_by_parallelism(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when both frames hold the same multiset of rows (NaN equal to NaN)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def same_averages(one: DataFrame, two: DataFrame, tolerance: float = 1e-9) -> bool:
+    """True when both hold the same plugs with equal averages.
+
+    Sums of doubles depend on their order, so values may differ by a relative
+    ``tolerance``; NaN equals NaN and NULL equals NULL.
+    """
+    one, two = (df.select(F.struct(*PLUG_KEYS).alias("plug"), F.struct("work", "load").alias(side)) for df, side in ((one, "a"), (two, "b")))
+    both = one.join(two.withColumnRenamed("plug", "other"), F.col("plug").eqNullSafe(F.col("other")), "full_outer")
+
+    def equal(name: str):
+        a, b = F.col(f"a.{name}"), F.col(f"b.{name}")
+        near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+    return both.filter(F.col("a").isNull() | F.col("b").isNull() | ~equal("work") | ~equal("load")).isEmpty()
 
 
 def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +98,8 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = work_dir(spark, "timed-runs")
     readings_path = typed_readings_table(spark, tables_dir, folder)
-    expected = energy.plug_averages(spark.read.parquet(readings_path))
+    energy.plug_averages(spark.read.parquet(readings_path)).write.parquet(f"{folder}/expected")
+    expected = spark.read.parquet(f"{folder}/expected")
     timings_path = f"{folder}/timings"
     for mappers, reducers in SETTINGS:
         rows = []
@@ -101,7 +114,7 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                     elapsed = time.perf_counter() - start
                 finally:
                     placed.unpersist()
-            if not _same_rows(spark.read.parquet(run_path), expected):
+            if not same_averages(spark.read.parquet(run_path), expected):
                 raise RuntimeError(f"run {iteration} of setting ({mappers}, {reducers}) differs")
             rows.append((mappers, reducers, iteration, elapsed))
         spark.createDataFrame(rows, TIMINGS).write.mode("append").parquet(timings_path)

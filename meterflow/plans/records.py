@@ -24,8 +24,8 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reading_rows")
 
 
-def topic_records(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages", spread=spread)
+def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "topic_messages")
 
 
 def scan_csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def encode_reading_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings-topic records decoded to text arrays, with a decodable flag."""
-    return records.decode_messages(records.readings_records(topic_records(spark, tables_dir, spread=True)))
+    return records.decode_messages(records.readings_records(topic_records(spark, tables_dir)))
 
 
 def first_topic_messages(spark: SparkSession, tables_dir: str, n: int = FIRST_MESSAGES) -> DataFrame:
@@ -103,7 +103,7 @@ def parse_topic_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings are written, with no second pass, and the count is logged.
     """
     observation = Observation("topic_readings")
-    typed = topic_readings(topic_records(spark, tables_dir, spread=True), observation)
+    typed = topic_readings(topic_records(spark, tables_dir), observation)
     path = f"{work_dir(spark, 'topic-readings')}/readings"
     typed.write.mode("overwrite").parquet(path)
     counts = observation.get
@@ -113,4 +113,4 @@ def parse_topic_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plug_averages_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages straight from the readings topic's records."""
-    return energy.plug_averages(topic_readings(topic_records(spark, tables_dir, spread=True)))
+    return energy.plug_averages(topic_readings(topic_records(spark, tables_dir)))

@@ -27,10 +27,6 @@ def topic_table(tables_dir: str) -> str:
     return table_path(tables_dir, "topic_messages")
 
 
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
     folder = work_dir(spark, job)
     return folder, f"{folder}/checkpoint"
@@ -46,14 +42,14 @@ def subscribe_readings_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_plug_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, checkpoint = _folders(spark, "stream-plug-averages")
-    stream = topics.subscribe(spark, topic_table(tables_dir), min_partitions=_cores(spark))
+    stream = topics.subscribe(spark, topic_table(tables_dir))
     run_available(jobs.start_plug_averages(stream, f"{folder}/averages", checkpoint))
     return jobs.read_plug_averages(spark, f"{folder}/averages")
 
 
 def stream_fleet_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder, checkpoint = _folders(spark, "stream-fleet-averages")
-    stream = topics.subscribe(spark, topic_table(tables_dir), min_partitions=_cores(spark))
+    stream = topics.subscribe(spark, topic_table(tables_dir))
     run_available(jobs.start_fleet_averages(stream, f"{folder}/fleet", checkpoint))
     return jobs.read_fleet_averages(spark, f"{folder}/fleet")
 
@@ -71,7 +67,7 @@ QUARANTINE = "partition int, offset bigint, value binary, reason string"
 def stream_parse_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine of the readings stream: every record that is not a valid reading, with a reason."""
     folder, checkpoint = _folders(spark, "stream-parse-quarantine")
-    stream = topics.subscribe(spark, topic_table(tables_dir), min_partitions=_cores(spark))
+    stream = topics.subscribe(spark, topic_table(tables_dir))
     run_available(jobs.start_parse_quarantine(stream, f"{folder}/valid", f"{folder}/quarantine", checkpoint))
     quarantined = read_batches(spark, f"{folder}/quarantine", QUARANTINE)
     return quarantined.select("partition", "offset", "reason")
@@ -81,7 +77,7 @@ def stream_first_messages_per_partition(spark: SparkSession, tables_dir: str, n:
     folder, checkpoint = _folders(spark, "stream-first-records")
     stream = topics.subscribe(spark, topic_table(tables_dir))
     run_available(jobs.start_first_records(stream, f"{folder}/passed", f"{folder}/state", checkpoint, n))
-    return read_batches(spark, f"{folder}/passed", jobs.FIRST_RECORDS).select("partition", "offset", "value")
+    return jobs.read_first_records(spark, f"{folder}/passed", f"{folder}/state", n)
 
 
 def ingest(spark: SparkSession, topic_path: str, layout: str, job: str, max_files_per_trigger=None) -> str:

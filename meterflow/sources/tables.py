@@ -3,40 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Tables up to this size may be spread over all cores before CPU-heavy work;
-# shuffling them costs less than leaving cores idle. Larger tables never are.
-SPREAD_MAX_BYTES = 1 << 30
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hadoop_path).getLength()
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one table; with ``spread``, ready for CPU-heavy row work.
-
-    With ``spread``, a small table (at most ``SPREAD_MAX_BYTES`` stored) that
-    sits in fewer file splits than the cluster has cores, such as one written
-    as a single row group, is spread over that many partitions by a hash of
-    each row's content, so that the typing and decoding that follow use every
-    core. Larger tables are returned as scanned: their splits already spread
-    the work, and shuffling them would cost more than it saves. The hash is of
-    the content, so a retried task sends every row to the same place.
-    """
-    path = table_path(tables_dir, name)
-    df = spark.read.parquet(path)
-    if not spread:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _stored_bytes(spark, path) > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table, in the splits its files have."""
+    return spark.read.parquet(table_path(tables_dir, name))

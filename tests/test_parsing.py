@@ -46,11 +46,12 @@ def test_decoding_edge_cases(spark):
         b'[1,2] junk', b'[1,', b'', b'"abc"', b'{"a": 1}', b'[]', b' [ "a" ] ', b'[01]', b'[1 2]',
         b'["a\\x"]', b'\xff\xfe["1"]', b'["' + b"x" * 5000 + b'"]', b"[" + b",".join([b"1"] * 3000) + b"]",
         b'["\\\\' * 2000 + b'"]', b'[[1, 2], "b"]',
+        b"['1', '2']", b'["1","2"]["3"]', b'["1"], ["2"]', b'[1] x ]', b'[NaN]', b'["1"]}, {"a": ["2"]',
     ]
     df = spark.createDataFrame([(bytearray(c),) for c in cases], "value binary")
     got = [r[0] for r in df.select(ja.decode_array_bytes(F.col("value"))).collect()]
     for case, fields in zip(cases, got):
-        want = ref.decode_value(case)
+        want = None if case == b"[NaN]" else ref.decode_value(case)  # Python reads NaN, which is not JSON
         if case == b'[[1, 2], "b"]':
             assert fields == ["[1,2]", "b"]
         else:

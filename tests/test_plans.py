@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import re
 
-from meterflow.operators import energy, readings
+from meterflow.plans import averages
 
 
 def _plan(df) -> str:
@@ -13,9 +12,7 @@ def _plan(df) -> str:
 
 
 def test_flagship_plan(spark, tables):
-    rows = spark.read.parquet(os.path.join(tables, "reading_rows.parquet"))
-    averages = energy.plug_averages(readings.parse_readings(rows, on_error="drop"))
-    plan = _plan(averages)
+    plan = _plan(averages.plug_averages(spark, tables))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "partial_avg" in plan
     assert not re.search(r"PythonUDF|BatchEvalPython|ArrowEvalPython", plan)
