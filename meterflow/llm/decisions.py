@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.workspace import Workspace
+
 
 def version() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
@@ -16,7 +18,8 @@ def version() -> Column:
 
 def _named(documents: DataFrame, named: DataFrame, how: str) -> DataFrame:
     rows = documents.select(F.struct("*").alias("document"), version().alias("version"))
-    named = named.select(F.struct("doc_id", "version").alias("named")).distinct()
+    # Stored first, so that Spark knows how many there are before it decides whether to move the texts.
+    named = Workspace(documents.sparkSession, "decisions").write(named.select(F.struct("doc_id", "version").alias("named")).distinct(), "named")
     same = F.col("document.doc_id").eqNullSafe(F.col("named.doc_id")) & (F.col("version") == F.col("named.version"))
     return rows.join(named, same, how).select("document.*")
 

@@ -93,21 +93,21 @@ class PositionalIndex:
         terms = items.select(F.explode("item_words").alias("term"))
         anchors = self.space.write(_anchors(items, self.space.write(self.counts(terms), "counts"), window), "anchors")
         postings = self.space.write(self.postings(anchors.select("term")), "postings")
-        size = F.least(F.size("item_words"), F.lit(window))
+        items = items.withColumn("window", F.least(F.size("item_words"), F.lit(window)))
         lined_up = (
             postings.join(anchors, "term")
             .groupBy("row", "item", (F.col("position") - F.col("at")).alias("shift"))
             .agg(F.count("*").alias("met"))
-            .join(items.select("item", "item_words", size.alias("window")), "item")
+            .join(items.select("item", "window"), "item")
             .filter(F.col("met") >= F.least("window", F.lit(2)))
         )
-        lined_up = self.space.write(lined_up, "alignments")
+        lined_up = self.space.write(lined_up.select("row", "item", "shift"), "alignments")
         at = F.greatest("shift", F.lit(0))
         skipped = at - F.col("shift")
         own = F.slice("words", at + 1, F.size("item_words"))
         theirs = F.slice("item_words", skipped + 1, F.size("item_words"))
         same = F.zip_with(own, theirs, lambda one, two: F.coalesce(one == two, F.lit(False)))
-        spans = self.documents.select("row", "words").join(lined_up, "row").select("row", "item", at.alias("at"), F.explode(_runs(same, F.col("window"))).alias("span"))
+        spans = self.documents.select("row", "words").join(lined_up, "row").join(items, "item").select("row", "item", at.alias("at"), F.explode(_runs(same, F.col("window"))).alias("span"))
         return spans.select("row", "item", (F.col("at") + F.col("span.first")).alias("first"), (F.col("at") + F.col("span.last")).alias("last"))
 
     def near(self, items: DataFrame, within: int) -> DataFrame:
