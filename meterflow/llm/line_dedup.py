@@ -51,10 +51,28 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 def simhashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """For each run of words the 64 bits that most of its word hashes have set."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    words = last - first
     edges = np.column_stack([first, last]).ravel()
-    ones = np.add.reduceat(np.vstack([bits, np.zeros((1, 64), np.uint8)]), edges, axis=0, dtype=np.int32)[::2]
-    return np.packbits(2 * ones > (last - first)[:, None], axis=1).view(np.int64).ravel()
+    # Every 16th bit is counted at once, in fields of one integer; fields are wider where a line could overflow them.
+    width = 16 if words.max(initial=0) < 1 << 16 else 32
+    fields = range(0, 64, width)
+    ones, most = np.uint64(sum(1 << at for at in fields)), np.uint64((1 << width) - 1)
+    out = np.zeros(len(first), np.uint64)
+    for bit in range(width):
+        counts = np.add.reduceat(np.append((hashes >> np.uint64(bit)) & ones, np.uint64(0)), edges)[::2]
+        for at in fields:
+            set_ = 2 * ((counts >> np.uint64(at)) & most) > words.astype(np.uint64)
+            out |= set_.astype(np.uint64) << np.uint64(bit + at)
+    return out.view(np.int64)
+
+
+def spelled(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """Each run of words as UTF-16 text with a character for each word, so that edits of words are edits of characters."""
+    sizes = last - first
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    places = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)
+    characters = (hashes[places] % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((2 * offsets).astype(np.int32)), pa.py_buffer(characters)])
 
 
 def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
@@ -74,8 +92,9 @@ def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
                     pa.array(number[long].astype(np.int32)),
                     pa.array(th.span_hashes(_word_sums(hashes), begin, end).view(np.int64)),
                     pa.array(simhashes(hashes, begin, end)),
+                    spelled(hashes, begin, end),
                 ],
-                ["doc_id", "version", "line", "node", "trait"],
+                ["doc_id", "version", "line", "node", "trait", "words"],
             )
 
 
@@ -84,18 +103,6 @@ def _word_sums(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([[np.uint64(0)], np.cumsum(hashes * th.powers(th.BASE, len(hashes))[:-1], dtype=np.uint64)])
 
 
-def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One character for each word of the wanted line, so that edits of words are edits of characters."""
-    for batch in batches:
-        for start, stop in th.slices(batch.column("text")):
-            part = batch.slice(start, stop - start)
-            hashes, first, text, number = line_words(part.column("text"))
-            begin = np.searchsorted(text, np.arange(part.num_rows)) + np.asarray(part.column("line"))
-            characters = (hashes % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2")
-            words = [characters[first[i] : first[i + 1]].tobytes().decode("utf-16-le") for i in begin]
-            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(words, pa.string())], ["node", "words"])
-
-
 def _block_keys(trait: Column) -> Column:
     """One bucket for each pair of blocks."""
     def block(k: int) -> Column:
@@ -115,7 +122,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
     space = Workspace(documents.sparkSession, "line-dedup")
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("version"))
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
-    lines = texts.mapInArrow(lambda batches: _lines(batches, min_words), f"{doc_id}, version long, line int, node long, trait long")
+    lines = texts.mapInArrow(lambda batches: _lines(batches, min_words), f"{doc_id}, version long, line int, node long, trait long, words binary")
     lines = space.write(lines, "lines")
     place = F.struct("doc_id", "version", "line")
     distinct = space.write(
@@ -127,11 +134,12 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(distinct, "node")
-        nodes = space.write(nodes.select("node", "first.*"), f"{name}-nodes").alias("n")
-        same = F.expr("n.doc_id <=> t.doc_id AND n.version = t.version")
-        found = nodes.join(texts.alias("t"), same).select("node", "line", "text")
-        spelled = space.write(found.mapInArrow(_spelled, "node long, words string").distinct(), f"{name}-words")
-        both = pairs.join(spelled.toDF("a", "one"), "a").join(spelled.toDF("b", "two"), "b")
+        nodes = space.write(nodes.select("node", "first"), f"{name}-nodes")
+        # The place is part of the key, so the many uses of a frequent line neither match nor meet in one task.
+        same = F.expr("l.node = n.node AND l.doc_id <=> n.first.doc_id AND l.version = n.first.version AND l.line = n.first.line")
+        found = lines.alias("l").join(nodes.alias("n"), same).select("l.node", F.decode("words", "UTF-16LE").alias("words"))
+        found = space.write(found.distinct(), f"{name}-words")
+        both = pairs.join(found.toDF("a", "one"), "a").join(found.toDF("b", "two"), "b")
         longest = F.greatest(F.length("one"), F.length("two"))
         most = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
         # With a threshold Spark only fills the band of the table that can stay below it, and returns -1 beyond.

@@ -53,27 +53,30 @@ def connect(
 ) -> DataFrame:
     """``(node, component)`` of every node linked to a smaller one.
 
-    ``members`` is a written table ``(bucket, node, trait)`` with one trait a
-    node. ``near(trait, trait)`` is a cheap test that every linked pair passes;
+    ``members`` holds ``(bucket, node, trait)`` with one trait a node. ``near(trait, trait)`` is a cheap test that every linked pair passes;
     ``verify(pairs, name)`` gets ``(a, b)`` and returns those that are linked.
     ``verify_buckets`` may take over the second part: it gets the buckets that
     still hold several groups as ``(bucket, node, trait, label)`` and returns
     links that connect all linked nodes of a bucket.
     """
-    member = F.struct("node", "trait")
-    buckets = members.groupBy("bucket").agg(F.min(member).alias("pivot"), F.count("*").alias("n")).filter("n > 1")
-    buckets = space.write(buckets, "buckets")
+    # Most buckets that are shared hold two nodes, which these columns name without another look at the members.
+    buckets = members.groupBy("bucket").agg(
+        F.min("node").alias("pivot"), F.min_by("trait", "node").alias("pivot_trait"),
+        F.max("node").alias("node"), F.max_by("trait", "node").alias("trait"), F.count("*").alias("n"),
+    )
+    buckets = space.write(buckets.filter("n > 1"), "buckets")
+    larger = space.write(buckets.filter("n > 2").select("bucket", "pivot", "pivot_trait"), "larger-buckets")
+    larger = space.write(members.join(larger, "bucket"), "larger-members")
     star = (
-        members.join(buckets, "bucket")
-        .filter((F.col("node") != F.col("pivot.node")) & near(F.col("trait"), F.col("pivot.trait")))
-        .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
+        larger.unionByName(buckets.filter("n = 2").drop("n"))
+        .filter((F.col("node") != F.col("pivot")) & near(F.col("trait"), F.col("pivot_trait")))
+        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
         .distinct()
     )
     star = space.write(star, "star-pairs")
     group = components(space, verify(star, "star"), "star-links")
 
-    crowded = members.join(buckets.filter("n > 2").select("bucket"), "bucket")
-    crowded = crowded.join(group, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    crowded = larger.join(group, "node", "left").withColumn("label", F.coalesce("component", "node"))
     crowded = space.write(crowded.select("bucket", "node", "trait", "label"), "crowded")
     mixed = (
         crowded.groupBy("bucket", "label").agg(F.count("*").alias("n"))
