@@ -29,6 +29,16 @@ def plug_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return energy.plug_averages(valid_readings(spark, tables_dir))
 
 
+def plug_hourly_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean work and load of every plug for each hour of reading time."""
+    return energy.plug_hourly_averages(valid_readings(spark, tables_dir))
+
+
+def plug_energy_used(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy every plug used per day, whatever the order or repetition of its readings."""
+    return energy.plug_energy_used(valid_readings(spark, tables_dir))
+
+
 def fleet_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted fleet means of the per-plug averages."""
     return energy.fleet_averages(plug_averages(spark, tables_dir))
