@@ -1,20 +1,20 @@
 """Removing repeated lines across documents, also when they differ a little.
 
 Lines are compared by their words alone: lower case, without punctuation or
-spacing. Equal lines are collapsed first. Each distinct line gets a 64-bit
-SimHash of its words; two hashes that differ in at most three bits agree in two
-of their five blocks, so lines are joined on every pair of blocks. Candidates
-are confirmed by edit similarity of their words, and one occurrence is kept of
-each connected group: the first by doc_id and place.
-
-Three bits stand for about one changed word in a hundred. Lines of few words
-are told apart by a single word and are left alone.
+spacing. Equal lines are collapsed first. Two lines are linked if the edits that
+turn one into the other are few beside their words, and one occurrence is kept
+of each connected group: the first by doc_id and place.
+
+Candidates miss no link. An edit changes at most two of a line's pairs of
+neighbouring words, so linked lines have most pairs in common. Each line is
+filed under its rarest pairs, one more than its edits can change; linked lines
+always meet in one of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,10 @@ from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
 MIN_WORDS = 5
-MOST_BITS = 3
 SIMILARITY = 0.9
-# Bits of the five blocks of a SimHash, as (first bit, length).
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# Words are told apart by this many characters where lines are compared.
+CHARACTERS = 0xD000
+ODD_BITS = 40
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LINE_END = 10
 
@@ -49,29 +49,12 @@ def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return hashes, np.append(np.searchsorted(starts, line_starts), len(starts)), text, number
 
 
-def simhashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """For each run of words the 64 bits that most of its word hashes have set."""
-    words = last - first
-    edges = np.column_stack([first, last]).ravel()
-    # Every 16th bit is counted at once, in fields of one integer; fields are wider where a line could overflow them.
-    width = 16 if words.max(initial=0) < 1 << 16 else 32
-    fields = range(0, 64, width)
-    ones, most = np.uint64(sum(1 << at for at in fields)), np.uint64((1 << width) - 1)
-    out = np.zeros(len(first), np.uint64)
-    for bit in range(width):
-        counts = np.add.reduceat(np.append((hashes >> np.uint64(bit)) & ones, np.uint64(0)), edges)[::2]
-        for at in fields:
-            set_ = 2 * ((counts >> np.uint64(at)) & most) > words.astype(np.uint64)
-            out |= set_.astype(np.uint64) << np.uint64(bit + at)
-    return out.view(np.int64)
-
-
 def spelled(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array:
     """Each run of words as UTF-16 text with a character for each word, so that edits of words are edits of characters."""
     sizes = last - first
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     places = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], sizes)
-    characters = (hashes[places] % np.uint64(0xD000) + np.uint64(0x100)).astype("<u2")
+    characters = (hashes[places] % np.uint64(CHARACTERS) + np.uint64(0x100)).astype("<u2")
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((2 * offsets).astype(np.int32)), pa.py_buffer(characters)])
 
 
@@ -91,10 +74,9 @@ def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
                     part.column("version").take(of),
                     pa.array(number[long].astype(np.int32)),
                     pa.array(th.span_hashes(_word_sums(hashes), begin, end).view(np.int64)),
-                    pa.array(simhashes(hashes, begin, end)),
                     spelled(hashes, begin, end),
                 ],
-                ["doc_id", "version", "line", "node", "trait", "words"],
+                ["doc_id", "version", "line", "node", "words"],
             )
 
 
@@ -103,14 +85,71 @@ def _word_sums(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([[np.uint64(0)], np.cumsum(hashes * th.powers(th.BASE, len(hashes))[:-1], dtype=np.uint64)])
 
 
-def _block_keys(trait: Column) -> Column:
-    """One bucket for each pair of blocks."""
-    def block(k: int) -> Column:
-        at, size = BLOCKS[k]
-        return F.shiftrightunsigned(trait, at).bitwiseAND((1 << size) - 1)
+def most_edits(words: np.ndarray, similarity: float) -> np.ndarray:
+    """How many edits link two lines of which the longer has so many words."""
+    return np.floor(words * (1 - similarity) + 1e-9).astype(np.int64)
+
+
+def _characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all spelled lines end to end, from 0, and how many each line has."""
+    sizes = pc.binary_length(words).to_numpy(zero_copy_only=False) // 2
+    return np.frombuffer(b"".join(words.to_pylist()), "<u2").astype(np.int64) - 0x100, sizes
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(CHARACTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(_characters(batch.column("words"))[0], minlength=CHARACTERS)
+    found = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["word", "uses"])
+
+
+def phrases(characters: np.ndarray, sizes: np.ndarray, commonness: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(line, phrase)``: the rarest phrases of each line, of which linked lines share one.
+
+    Phrases are pairs of words. Below a similarity of 0.7 edits can change all
+    pairs of a line, and phrases are single words. A phrase's number starts with
+    how common its words are, so the smallest number is the rarest phrase.
+    """
+    length = 2 if similarity >= 0.7 else 1
+    count = max(len(characters) - length + 1, 0)
+    hashed, common = np.zeros(count, np.uint64), np.zeros(count)
+    for k in range(length):
+        hashed = hashed * np.uint64(CHARACTERS) + characters[k : k + count].astype(np.uint64)
+        common += commonness[characters[k : k + count]] / length
+    found = (th.mix(hashed) >> np.uint64(8)) | (common.astype(np.uint64) << np.uint64(56))
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    inside = np.flatnonzero(line[:count] == line[length - 1 :])
+    line, found = line[inside], found[inside]
+    order = np.argsort(found)
+    # Numbers of 16 bits are sorted in linear time.
+    order = order[np.argsort(line[order].astype(np.min_scalar_type(len(sizes))), kind="stable")]
+    line, found = line[order], found[order]
+    # A line one word longer may allow one more edit.
+    changed = np.maximum(length * most_edits(sizes, similarity), length * most_edits(sizes + 1, similarity) - 1)
+    first = np.searchsorted(line, np.arange(len(sizes)))
+    kept = np.arange(len(line)) - first[line] <= changed[line]
+    kept[1:] &= (line[1:] != line[:-1]) | (found[1:] != found[:-1])
+    return line[kept], found[kept].view(np.int64)
+
+
+def traits(characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many words each line has, above 40 bits that tell whether an odd number of them belongs to the bit.
+
+    An edit changes two of the bits at most.
+    """
+    bits = np.int64(1) << (characters % ODD_BITS)
+    sums = np.concatenate([[0], np.bitwise_xor.accumulate(bits)])
+    ends = np.cumsum(sizes)
+    return (sums[ends] ^ sums[ends - sizes]) | sizes.astype(np.int64) << ODD_BITS
+
 
-    pairs = enumerate(combinations(range(len(BLOCKS)), 2))
-    return F.array(*[F.shiftleft(F.shiftleft(block(a), 13).bitwiseOR(block(b)), 4).bitwiseOR(F.lit(k)) for k, (a, b) in pairs])
+def _members(batches: Iterator[pa.RecordBatch], commonness: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        characters, sizes = _characters(batch.column("words"))
+        line, phrase = phrases(characters, sizes, commonness, similarity)
+        trait = pa.array(traits(characters, sizes)[line])
+        yield pa.RecordBatch.from_arrays([pa.array(phrase), batch.column("node").take(pa.array(line)), trait], ["bucket", "node", "trait"])
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -122,31 +161,33 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
     space = Workspace(documents.sparkSession, "line-dedup")
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("version"))
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
-    lines = texts.mapInArrow(lambda batches: _lines(batches, min_words), f"{doc_id}, version long, line int, node long, trait long, words binary")
+    lines = texts.mapInArrow(lambda batches: _lines(batches, min_words), f"{doc_id}, version long, line int, node long, words binary")
     lines = space.write(lines, "lines")
     place = F.struct("doc_id", "version", "line")
-    distinct = space.write(
-        lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("uses"), F.min("trait").alias("trait")), "distinct"
-    )
+    distinct = lines.groupBy("node").agg(F.min(F.struct(place.alias("first"), "words")).alias("one"), F.count("*").alias("uses"))
+    distinct = space.write(distinct.select("node", "one.first", "one.words", "uses"), "distinct")
+
+    def most(one: Column, two: Column) -> Column:
+        return F.floor(F.greatest(one, two) * (1 - similarity) + 1e-9).cast("int")
 
     def near(one: Column, two: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(two)) <= MOST_BITS
+        words = [F.shiftright(trait, ODD_BITS) for trait in (one, two)]
+        odd = one.bitwiseXOR(two).bitwiseAND(F.lit((1 << ODD_BITS) - 1))
+        return (F.abs(words[0] - words[1]) <= most(*words)) & (F.bit_count(odd) <= 2 * most(*words))
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(distinct, "node")
-        nodes = space.write(nodes.select("node", "first"), f"{name}-nodes")
-        # The place is part of the key, so the many uses of a frequent line neither match nor meet in one task.
-        same = F.expr("l.node = n.node AND l.doc_id <=> n.first.doc_id AND l.version = n.first.version AND l.line = n.first.line")
-        found = lines.alias("l").join(nodes.alias("n"), same).select("l.node", F.decode("words", "UTF-16LE").alias("words"))
-        found = space.write(found.distinct(), f"{name}-words")
-        both = pairs.join(found.toDF("a", "one"), "a").join(found.toDF("b", "two"), "b")
-        longest = F.greatest(F.length("one"), F.length("two"))
-        most = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
+        words = distinct.select("node", F.decode("words", "UTF-16LE").alias("words"))
+        both = pairs.join(words.toDF("a", "one"), "a").join(words.toDF("b", "two"), "b")
         # With a threshold Spark only fills the band of the table that can stay below it, and returns -1 beyond.
         close = F.expr("levenshtein(one, two, most)") >= 0
-        return space.write(both.withColumn("most", most).filter(close).select("a", "b"), f"{name}-links")
-
-    members = distinct.select(F.explode(_block_keys(F.col("trait"))).alias("bucket"), "node", "trait")
+        return space.write(both.withColumn("most", most(F.length("one"), F.length("two"))).filter(close).select("a", "b"), f"{name}-links")
+
+    long = distinct.filter(F.octet_length("words") >= 2 * min_words).select("node", "words")
+    # One number for each character, however many lines there are.
+    counts = long.mapInArrow(_word_counts, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses")).collect()
+    commonness = np.zeros(CHARACTERS)
+    commonness[[c["word"] for c in counts]] = [4 * math.log2(c["uses"]) for c in counts]
+    members = long.mapInArrow(lambda batches: _members(batches, commonness, similarity), "bucket long, node long, trait long")
     groups = connect(space, members, verify, near)
     groups = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = space.write(groups.select("node", "component", "first", "uses"), "groups")

@@ -59,6 +59,7 @@ def connect(
     still hold several groups as ``(bucket, node, trait, label)`` and returns
     links that connect all linked nodes of a bucket.
     """
+    members = space.write(members, "members")
     # Most buckets that are shared hold two nodes, which these columns name without another look at the members.
     buckets = members.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.min_by("trait", "node").alias("pivot_trait"),
@@ -67,6 +68,7 @@ def connect(
     buckets = space.write(buckets.filter("n > 1"), "buckets")
     larger = space.write(buckets.filter("n > 2").select("bucket", "pivot", "pivot_trait"), "larger-buckets")
     larger = space.write(members.join(larger, "bucket"), "larger-members")
+    space.drop("members")
     star = (
         larger.unionByName(buckets.filter("n = 2").drop("n"))
         .filter((F.col("node") != F.col("pivot")) & near(F.col("trait"), F.col("pivot_trait")))
@@ -74,16 +76,19 @@ def connect(
         .distinct()
     )
     star = space.write(star, "star-pairs")
+    space.drop("buckets")
     group = components(space, verify(star, "star"), "star-links")
 
     crowded = larger.join(group, "node", "left").withColumn("label", F.coalesce("component", "node"))
     crowded = space.write(crowded.select("bucket", "node", "trait", "label"), "crowded")
+    space.drop("larger-members")
     mixed = (
         crowded.groupBy("bucket", "label").agg(F.count("*").alias("n"))
         .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
         .filter("labels > 1").drop("labels")
     )
     mixed = space.write(crowded.join(mixed, "bucket"), "mixed")
+    space.drop("crowded")
     if verify_buckets:
         found = verify_buckets(mixed.drop("main"))
     else:

@@ -234,7 +234,7 @@ def near_duplicates(
     def near(one, two):
         return F.least(one, two) * 100 >= F.greatest(one, two) * percent
 
-    groups = connect(space, space.write(members, "members"), verify, near, verify_buckets)
+    groups = connect(space, members, verify, near, verify_buckets)
     labelled = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"), F.sum("copies").alias("size"))
     named = space.write(labelled.join(names.filter("size > 1"), "component").select(*key, "component_id", F.col("component").alias("group")), "named")

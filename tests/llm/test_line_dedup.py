@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
-import pyarrow as pa
 
 from meterflow.llm import line_dedup as ld
 
@@ -26,13 +26,11 @@ def all_pairs(rows):
         for n, line in enumerate((text or "").split("\n")):
             words = re.findall(r"[^\W_]+", line.lower())
             if len(words) >= 5:
-                hashes, first, _, _ = ld.line_words(pa.array([line]))
-                lines.append((doc_id, text, n, words, int(ld.simhashes(hashes, first[:1], first[1:])[0])))
+                lines.append((doc_id, text, n, words))
     group = list(range(len(lines)))
     for i, one in enumerate(lines):
         for j, two in enumerate(lines[:i]):
-            close = bin((one[4] ^ two[4]) & (1 << 64) - 1).count("1") <= 3
-            if group[i] != group[j] and close and edits(one[3], two[3]) <= 0.1 * max(len(one[3]), len(two[3])):
+            if group[i] != group[j] and edits(one[3], two[3]) <= 0.1 * max(len(one[3]), len(two[3])):
                 old = max(group[i], group[j])
                 group = [min(group[i], group[j]) if g == old else g for g in group]
     gone = {lines[i][:3] for i, g in enumerate(group) if g != i}
@@ -56,11 +54,34 @@ def test_equals_comparison_of_all_lines(make_documents, prose):
     assert sum(len(t or "") for _, t in expected) < 0.6 * sum(len(t or "") for _, t in rows)
 
 
-def test_simhash_takes_the_majority_of_each_bit():
-    hashes = np.array([0b0111, 0b0101, 0b0001, 0b1000], np.uint64)
-    got = ld.simhashes(hashes, np.array([0, 3]), np.array([3, 4]))
-    reverse = [int.from_bytes(int(x).to_bytes(8, "little", signed=True), "little") for x in got]
-    assert reverse == [0b0101, 0b1000]
+def test_lines_of_ordinary_length_with_changed_words_are_found(make_documents, prose):
+    draw, rows = random.Random(4), []
+    for i in range(150):
+        words = prose(i // 3, 9 + i // 3)
+        for _ in range(draw.randrange(len(words) // 10 + 2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = [f"new{i}"] * draw.randrange(2)
+        rows.append((i, " ".join(words)))
+    got = {r["doc_id"]: r["text"] for r in ld.remove_repeated_lines(make_documents(rows)).collect()}
+    expected = dict(all_pairs(rows))
+    assert got == expected
+    assert sum(not text for text in expected.values()) > 60
+
+
+def test_linked_lines_share_a_phrase():
+    draw = np.random.default_rng(3)
+    for similarity in (0.6, 0.8, 0.9, 0.97):
+        commonness = draw.uniform(0, 100, ld.CHARACTERS)
+        for words in range(int(1 / (1 - similarity)) + 1, 140):
+            one = draw.integers(0, 500, words)
+            most = int(words * (1 - similarity) + 1e-9)
+            # Evenly spread changes change the most pairs of words.
+            at = ((np.arange(most) + 1) * (words + 1) // (most + 1)) - 1
+            changed = one.copy()
+            changed[at] = 600
+            for two in (changed, np.delete(one, at)):
+                line, phrase = ld.phrases(np.concatenate([one, two]), np.array([len(one), len(two)]), commonness, similarity)
+                assert set(phrase[line == 0]) & set(phrase[line == 1])
 
 
 def test_empty_table(make_documents):
