@@ -1,7 +1,8 @@
 """Removing repeated lines across documents, also when they differ a little.
 
 Lines are compared by their words alone: lower case, without punctuation or
-spacing. Equal lines are collapsed first. Two lines are linked if the edits that
+spacing; in scripts written without spaces each character is a word. Equal
+lines of any length are collapsed first. Two lines are linked if the edits that
 turn one into the other are few beside their words, and one occurrence is kept
 of each connected group: the first by doc_id and place.
 
@@ -34,11 +35,22 @@ CHARACTERS = 0xD000
 ODD_BITS = 40
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LINE_END = 10
+_OTHER_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+
+def spaced(texts: pa.Array) -> pa.Array:
+    """``texts`` with spaces for separators beyond ASCII and around each character of scripts written without them."""
+    found = pc.match_substring_regex(texts, f"{_OTHER_SEPARATOR}|{_UNSPACED}").fill_null(False)
+    if not pc.any(found).as_py():
+        return texts
+    changed = pc.replace_substring_regex(texts.filter(found), _OTHER_SEPARATOR, " ")
+    return pc.replace_with_mask(texts, found, pc.replace_substring_regex(changed, f"({_UNSPACED})", r" \1 "))
 
 
 def line_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the first word of each line, and each line's text and number there."""
-    data, offsets = th.utf8(pc.utf8_lower(texts.cast(pa.large_string())))
+    data, offsets = th.utf8(spaced(pc.utf8_lower(texts.cast(pa.large_string()))))
     starts, ends, _ = th.word_spans(_SEPARATOR[data], offsets)
     hashes = th.span_hashes(th.running_hash(data), starts, ends)
     breaks = np.flatnonzero(data == _LINE_END)
@@ -58,21 +70,21 @@ def spelled(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Array
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((2 * offsets).astype(np.int32)), pa.py_buffer(characters)])
 
 
-def _lines(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in th.slices(batch.column("text")):
             part = batch.slice(start, stop - start)
             hashes, first, text, number = line_words(part.column("text"))
-            long = np.flatnonzero(np.diff(first) >= min_words)
-            begin, end = first[long], first[long + 1]
-            if not len(long):
+            filled = np.flatnonzero(np.diff(first))
+            begin, end = first[filled], first[filled + 1]
+            if not len(filled):
                 continue
-            of = pa.array(text[long])
+            of = pa.array(text[filled])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").take(of),
                     part.column("version").take(of),
-                    pa.array(number[long].astype(np.int32)),
+                    pa.array(number[filled].astype(np.int32)),
                     pa.array(th.span_hashes(_word_sums(hashes), begin, end).view(np.int64)),
                     spelled(hashes, begin, end),
                 ],
@@ -161,7 +173,7 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
     space = Workspace(documents.sparkSession, "line-dedup")
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("version"))
     doc_id = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}"
-    lines = texts.mapInArrow(lambda batches: _lines(batches, min_words), f"{doc_id}, version long, line int, node long, words binary")
+    lines = texts.mapInArrow(_lines, f"{doc_id}, version long, line int, node long, words binary")
     lines = space.write(lines, "lines")
     place = F.struct("doc_id", "version", "line")
     distinct = lines.groupBy("node").agg(F.min(F.struct(place.alias("first"), "words")).alias("one"), F.count("*").alias("uses"))
@@ -202,8 +214,9 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, simi
 
     Needs ``doc_id`` and ``text``; all columns are returned, ``text`` without the
     removed lines, and with them ``lines_removed`` (how many; it replaces a
-    column of that name). Lines of fewer than ``min_words`` words always stay.
-    Null and empty texts stay as they are. The first place is that of the
+    column of that name). Lines of fewer than ``min_words`` words only go where
+    another has the same words; lines without words always stay. Null and empty
+    texts stay as they are. The first place is that of the
     smallest doc_id, nulls before all others.
     """
     removed = repeated_lines(documents, min_words, similarity).select(F.struct("*").alias("found"))

@@ -25,7 +25,7 @@ def all_pairs(rows):
     for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0)):
         for n, line in enumerate((text or "").split("\n")):
             words = re.findall(r"[^\W_]+", line.lower())
-            if len(words) >= 5:
+            if words:
                 lines.append((doc_id, text, n, words))
     group = list(range(len(lines)))
     for i, one in enumerate(lines):
@@ -68,6 +68,15 @@ def test_lines_of_ordinary_length_with_changed_words_are_found(make_documents, p
     assert sum(not text for text in expected.values()) > 60
 
 
+def test_short_lines_and_scripts_without_spaces(make_documents):
+    # Made-up lines; the third of each text differs in one character.
+    line = "今天天气很好我们一起去公园散步吧"
+    thai = "วันนี้อากาศดี"
+    rows = [(1, f"Of.\n---\n{line}。\n{thai}\n天气"), (2, f"of\n---\n{line.replace('公', '花')}\n{thai}\n天氣"), (3, f"“Of”\nOf it\n「{line}」")]
+    got = {r["doc_id"]: r["text"] for r in ld.remove_repeated_lines(make_documents(rows)).collect()}
+    assert got == {1: rows[0][1], 2: "---\n天氣", 3: "Of it"}
+
+
 def test_linked_lines_share_a_phrase():
     draw = np.random.default_rng(3)
     for similarity in (0.6, 0.8, 0.9, 0.97):
