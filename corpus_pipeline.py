@@ -16,6 +16,9 @@ from meterflow.llm import decisions, decontamination, language_id, line_dedup, n
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
 
+# Documents that share this part of their five-word shingles are copies of each other.
+SAME_PERCENT = 80
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that read like none of the languages the labelled ones are in."""
@@ -30,8 +33,8 @@ def distinct_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.distinct_documents(docs)
+    """Keep one document of each group that shares at least 80 % of its shingles."""
+    return near_duplicates.distinct_documents(docs, SAME_PERCENT)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -242,15 +242,17 @@ def near_duplicates(
     return sketched.join(named, key, "left").select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "version", "group")
 
 
-def distinct_documents(documents: DataFrame) -> DataFrame:
+def distinct_documents(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one of each group of near duplicates, all columns as they are.
 
+    Near duplicates overlap by at least ``percent``, as in ``near_duplicates``.
+
     The smallest doc_id stays, of rows that share it one text, and of rows that
     repeat that one row.
     """
     space = Workspace(documents.sparkSession, "distinct-documents")
     name = F.struct("doc_id", "version")
-    grouped = near_duplicates(documents).filter("group IS NOT NULL").groupBy("group", "doc_id", "version").agg(F.count("*").alias("rows"))
+    grouped = near_duplicates(documents, percent).filter("group IS NOT NULL").groupBy("group", "doc_id", "version").agg(F.count("*").alias("rows"))
     grouped = space.write(grouped, "grouped")
     kept = grouped.groupBy("group").agg(F.min(F.when(F.col("doc_id").isNotNull(), name)).alias("named"), F.min(name).alias("any"))
     judged = grouped.join(kept.select("group", F.coalesce("named", "any").alias("kept")), "group")

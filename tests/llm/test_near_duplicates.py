@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from meterflow.llm import near_duplicates as nd
 
 
@@ -82,3 +83,13 @@ def test_one_document_of_each_group_stays(make_documents, prose):
     found = [tuple(r)[:2] for r in got.collect()]
     assert sorted(map(str, (r for r in found if r[0] != 3))) == sorted(map(str, [(7, two), (None, "x y"), (8, None), (8, ""), (9, "")]))
     assert len([r for r in found if r[0] == 3]) == 1
+
+
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark, make_documents, prose):
+    words = prose(11, 120)
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:60], "changed", *words[61:100], "again", *words[101:]])), (3, " ".join(["other", *words[30:]]))]
+    one, two, three = (shingles(text) for _, text in rows)
+    assert 0.8 <= len(one & two) / len(one | two) < 0.85 and len(one & three) / len(one | three) < 0.8
+    documents = make_documents(rows)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.distinct_documents(spark, documents, "").collect()) == [1, 3]
+    assert nd.distinct_documents(documents).count() == 3
