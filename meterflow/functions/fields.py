@@ -21,9 +21,10 @@ from meterflow.schema import READING_FIELDS
 # ASCII white space removed around every field: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)$"
+# Each pattern ends with \z: $ would also match before a line separator that ends the text.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_PATTERN = r"^[+-]?(nan|inf|infinity)\z"
 
 # Spark type of each typed reading field.
 FIELD_TYPES = {

@@ -45,7 +45,8 @@ def normal_cdf(z: Column) -> Column:
     """Phi(z); NULL when z is NULL, NaN when z is NaN."""
     a = F.least(F.abs(z), F.lit(37.0))
     tail = F.exp(-(a * a) / 2.0) * _poly(P, a) / _poly(Q, a)
-    return F.when(z.isNull(), F.lit(None).cast("double")).when(z > 0, 1.0 - tail).otherwise(tail)
+    # NaN is larger than every number in Spark, so it has to be told apart first.
+    return F.when(z.isNull() | F.isnan(z), z.cast("double")).when(z > 0, 1.0 - tail).otherwise(tail)
 
 
 def standardised_cdf(x: Column, mean: Column, stddev: Column) -> Column:

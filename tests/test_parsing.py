@@ -71,3 +71,12 @@ def test_strict_parsing_names_the_bad_line(spark):
     # Pruning to one column must not skip the check.
     with pytest.raises(Exception, match="bad field value"):
         strict.select("id").collect()
+
+
+def test_a_line_separator_at_the_end_makes_a_field_invalid(spark):
+    # Made-up field texts: white space that is not ASCII is never trimmed.
+    for end in map(chr, (0x2028, 0x2029, 0x85, 0xA0)):
+        for field, text in (("value", "nan"), ("value", "1.5"), ("id", "7"), ("house_id", "3")):
+            line = {**dict.fromkeys(FIELDS, "1"), field: text + end}
+            row = readings.parse_readings(spark.createDataFrame([line]), on_error="flag").first()
+            assert (row["error"], row[field]) == (field, None)

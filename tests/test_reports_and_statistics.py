@@ -8,7 +8,9 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterflow.functions.normal import normal_cdf
 from meterflow.operators import stats
 from meterflow.plans import averages, documents, parallelism, report, statistics
 from tests import python_rules as ref
@@ -214,7 +216,7 @@ def test_timed_runs(spark, data_root):
 
 
 # Thirty logged run timings (mappers, reducers, seconds), each with the
-# normal-CDF score of its time within its setting, worked out independently.
+# normal-CDF score of its time within its setting, as published with the timings.
 KNOWN_RUNS = """10,2,12.458649660460651,0.376666237
 10,2,12.89052174333483,0.621409295
 10,2,12.987283715978265,0.673235744
@@ -300,3 +302,9 @@ def test_percentiles_match_numpy_with_null_keys_and_ties(spark):
         values = np.array([v for k, v, _ in rows if k == key and v is not None])
         want = np.quantile(values, ps, method="linear")
         assert np.allclose(got[key], want, rtol=1e-12, atol=1e-12), (key, got[key], want)
+
+
+def test_normal_cdf_of_nan_is_nan(spark):
+    rows = spark.createDataFrame([(z,) for z in (math.nan, None, math.inf, -math.inf, 0.0)], "z double")
+    nan, none, high, low, middle = (r[0] for r in rows.select(normal_cdf(F.col("z"))).collect())
+    assert math.isnan(nan) and none is None and (high, middle) == (1.0, 0.5) and 0 <= low < 1e-200
