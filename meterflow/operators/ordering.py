@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.session import checkpoint_root, shuffle_partitions
+from meterflow.session import checkpoint_root, shuffle_partitions, stored
 
 DEFAULT_BLOCK = 1 << 20
 
@@ -84,7 +84,8 @@ def number_rows(
     counts = keyed.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
     ends = running_total(counts, block_keys, "_n", "_end")
     starts = ends.select(*block_keys, (F.col("_end") - F.col("_n")).alias("_start"))
-    joined = _null_safe_join(keyed, starts, block_keys)
+    # Stored, the few starts have a known size and Spark moves them instead of the rows.
+    joined = _null_safe_join(keyed, stored(starts, "block-starts"), block_keys)
     within = Window.partitionBy(*block_keys).orderBy(last)
     return joined.withColumn(out, F.col("_start") + F.row_number().over(within) - 1).drop(
         "_block", "_start"
@@ -101,7 +102,7 @@ def number_within(df: DataFrame, group: Sequence[str], order: str, out: str = "s
     starts = counts.select(
         *block_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
-    joined = _null_safe_join(keyed, starts, block_keys)
+    joined = _null_safe_join(keyed, stored(starts, "block-starts"), block_keys)
     within = Window.partitionBy(*block_keys).orderBy(order)
     return joined.withColumn(out, F.col("_start") + F.row_number().over(within) - 1).drop(
         "_block", "_start"

@@ -3,18 +3,25 @@ approximate percentiles, and normal-CDF scores of every row within its group.
 
 All of them aggregate first and join the per-group statistics back, so a group
 holding a large share of the rows is summarised by partial aggregates in every
-task instead of being gathered into one.
+task instead of being gathered into one. They read ``df`` twice: store it first if
+it is costly to compute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.normal import standardised_cdf
-from meterflow.session import checkpoint_root, shuffle_partitions
+from meterflow.session import stored
+
+# Sketches of exact percentiles give ranks within 1/ACCURACY of a group's rows; the margin is twice that.
+ACCURACY = 10_000
+RANK_MARGIN = 2 / ACCURACY
 
 
 def group_mean_stddev(
@@ -33,79 +40,48 @@ def percentile_name(p: float) -> str:
 
 
 def group_percentiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ps: Sequence[float],
-    names: Sequence[str] | None = None,
-    partitions: int | None = None,
+    df: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str] | None = None
 ) -> DataFrame:
     """Exact percentiles of non-NULL values per group, linear between ranks floor and
-    ceil of p*(n-1) of the sorted values.
-
-    No group is ever gathered in one place, however large: the values are
-    range-partitioned on (keys, value, row hash), so a large group is cut into
-    slices across many tasks, and each task sorts its slice. Counting each
-    slice and summing the counts of earlier slices gives every row its rank in
-    its group; only the few rows at the wanted ranks are then picked out and
-    interpolated. The row hash breaks ties between equal values, so a value
-    repeated millions of times is spread over several slices too.
+    ceil of p*(n-1) of the sorted values. NaN counts as the largest value.
+
+    Only counts are shuffled. A first pass sketches each group and takes from the
+    sketch two values that enclose every wanted rank. A second pass counts the
+    values between such a pair one by one, and those outside of all pairs as
+    wholes. Added up in order, the counts tell which value holds each rank.
     """
     names = list(names or [percentile_name(p) for p in ps])
-    spark = df.sparkSession
-    n_slices = partitions or shuffle_partitions(spark)
-    # Maps cannot be hashed; every other column takes part in breaking ties.
-    tie = F.xxhash64(*[F.col(c) for c, t in df.dtypes if not t.startswith("map")])
-    base = df.filter(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("_v"), tie.alias("_tie")
-    )
-    order = [*keys, "_v", "_tie"]
-    ranged = (
-        base.repartitionByRange(n_slices, *order)
-        .sortWithinPartitions(*order)
-        .select(*keys, "_v", F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_row"))
-    )
-    # The slice counts and the picking below must see one and the same range
-    # partitioning. Spark reuses the one range exchange for both; where exchange
-    # reuse is turned off, the sliced rows are checkpointed instead.
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        checkpoint_root(spark)
-        ranged = ranged.checkpoint()
-    slices = ranged.groupBy("_slice", *keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")
-    )
-    # One row per slice of a group: a group has at most as many slices as there are partitions.
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    slices = slices.select(
-        *keys,
-        "_n",
-        "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).cast("bigint").alias("_start"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
-    positions = [F.lit(float(p)) * (F.col("_total") - 1) for p in ps]
-    wanted = F.array_distinct(
-        F.array(*[F.floor(x).cast("bigint") for x in positions], *[F.ceil(x).cast("bigint") for x in positions])
-    )
-    targets = (
-        slices.select(*keys, "_n", "_first", "_start", "_total", F.explode(wanted).alias("_rank"))
-        .filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_n")))
-        .select(*keys, "_total", "_rank", (F.col("_rank") - F.col("_start") + F.col("_first")).alias("_at_row"))
-    )
-    picked = targets.join(ranged.select("_row", "_v"), targets["_at_row"] == ranged["_row"])
-    # At most two picked rows per percentile and group.
-    gathered = picked.groupBy(*keys).agg(
-        F.first("_total").alias("_total"),
-        F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"),
+    base = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    # Sketches cannot order NaN, so there it counts as infinite; an infinite upper bound then covers both.
+    around = [min(max(p + d, 0.0), 1.0) for p in ps for d in (-RANK_MARGIN, RANK_MARGIN)]
+    sketched = F.percentile_approx(F.when(F.isnan("_v"), float("inf")).otherwise(F.col("_v")), F.array(*map(F.lit, around)), ACCURACY)
+    bounds = stored(base.groupBy(*keys).agg(F.count("*").alias("_total"), sketched.alias("_bounds")), "percentile-bounds")
+    highs = [F.col("_bounds")[2 * i + 1] for i in range(len(ps))]
+    pairs = [(F.col("_bounds")[2 * i], F.when(high == float("inf"), float("nan")).otherwise(high)) for i, high in enumerate(highs)]
+    inside = reduce(or_, [F.col("_v").between(low, high) for low, high in pairs])
+    pairs_below = reduce(add, [(F.col("_v") > high).cast("int") for _, high in pairs])
+    counts = (
+        _left_null_safe_join(base, bounds, keys)
+        .groupBy(*keys, F.when(inside, F.col("_v")).alias("_one"), F.when(~inside, pairs_below).alias("_gap"))
+        .agg(F.count("*").alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"), F.first("_total").alias("_total"))
     )
+    upto = Window.partitionBy(*keys).orderBy("_low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("_end", F.sum("_n").over(upto))
+
+    def at(rank: Column) -> Column:
+        start, last = F.col("_end") - F.col("_n"), F.col("_end") - 1
+        missed = F.raise_error(F.lit("a percentile lies outside of the values its sketch gave")).cast("double")
+        held = F.when((F.col("_low") == F.col("_high")) | (rank == start), F.col("_low")).when(rank == last, F.col("_high")).otherwise(missed)
+        return F.max(F.when((rank >= start) & (rank <= last), held))
+
+    places = [F.lit(float(p)) * (F.col("_total") - 1) for p in ps]
+    ranks = [at(end(place).cast("bigint")).alias(f"_{side}{i}") for i, place in enumerate(places) for side, end in (("lo", F.floor), ("hi", F.ceil))]
+    found = placed.groupBy(*keys).agg(F.first("_total").alias("_total"), *ranks)
     out = []
-    for p, name in zip(ps, names):
-        pos = F.lit(float(p)) * (F.col("_total") - 1)
-        lo, hi = F.floor(pos).cast("bigint"), F.ceil(pos).cast("bigint")
-        v_lo, v_hi = F.element_at("_at", lo), F.element_at("_at", hi)
-        out.append(F.when(lo == hi, v_lo).otherwise(v_lo + (pos - lo) * (v_hi - v_lo)).alias(name))
-    return gathered.select(*keys, *out)
+    for i, (place, name) in enumerate(zip(places, names, strict=True)):
+        low, high, part = F.col(f"_lo{i}"), F.col(f"_hi{i}"), place - F.floor(place)
+        out.append(F.when((part == 0) | (low == high), low).otherwise(low + part * (high - low)).alias(name))
+    return found.select(*keys, *out)
 
 
 def approx_group_percentiles(
@@ -137,15 +113,15 @@ def approx_group_percentiles(
 def cdf_scores(df: DataFrame, keys: Sequence[str], value: str, out: str = "cdf") -> DataFrame:
     """Add ``out`` = Phi((value - group mean) / group sample stddev) to every row.
 
-    NULL group keys form their own group. The per-group statistics are joined
-    back on the keys; Spark broadcasts them when they are small and otherwise
-    splits skewed groups in the join.
+    NULL group keys form their own group. The per-group statistics are stored and
+    joined back on the keys: Spark knows their size then, and leaves the rows of
+    ``df`` where they are unless there are very many groups.
     """
     stats = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
         F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")
     )
     if keys:
-        joined = _left_null_safe_join(df, stats, keys)
+        joined = _left_null_safe_join(df, stored(stats, "group-statistics"), keys)
     else:
         # One group: its two statistics come back as one row and become literals.
         whole = stats.first()
@@ -160,7 +136,7 @@ def cdf_scores(df: DataFrame, keys: Sequence[str], value: str, out: str = "cdf")
 def _left_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    return left.join(renamed, on=cond, how="left").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, on=cond or F.lit(True), how="left").drop(*[f"_r_{k}" for k in keys])
 
 
 def finite(col: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import stats
 from meterflow.plans.averages import plug_averages, valid_readings
 from meterflow.schema import LOAD, PLUG_KEYS, WORK
+from meterflow.session import stored
 from meterflow.sources.tables import read_table
 
 SETTING = ("num_mappers", "num_reducers")
@@ -90,27 +91,27 @@ def plug_value_mean_stddev(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plug_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats.group_percentiles(
-        work_load_readings(spark, tables_dir), [*PLUG_KEYS, "property"], "value", (0.5, *TAIL)
-    )
+    keys = [*PLUG_KEYS, "property"]
+    values = stored(work_load_readings(spark, tables_dir).select(*keys, "value"), "typed-values")
+    return stats.group_percentiles(values, keys, "value", (0.5, *TAIL))
 
 
 def reading_value_cdf_by_plug(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = work_load_readings(spark, tables_dir, keep=("src_file", "line_no")).select(
         "src_file", "line_no", *PLUG_KEYS, "property", "value"
     )
-    return stats.cdf_scores(rows, [*PLUG_KEYS, "property"], "value")
+    return stats.cdf_scores(stored(rows, "typed-values"), [*PLUG_KEYS, "property"], "value")
 
 
 def plug_load_cdf_across_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each plug's mean load scored against all plugs with a finite mean load."""
     averages = plug_averages(spark, tables_dir).filter(stats.finite(F.col("load")))
-    return stats.cdf_scores(averages.select(*PLUG_KEYS, "load"), [], "load")
+    return stats.cdf_scores(stored(averages.select(*PLUG_KEYS, "load"), "plug-loads"), [], "load")
 
 
 def fleet_plug_average_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and tail percentiles of per-plug work and load averages across the fleet."""
-    averages = plug_averages(spark, tables_dir)
+    averages = stored(plug_averages(spark, tables_dir), "plug-averages")
     measures = averages.select(
         F.explode(
             F.array(

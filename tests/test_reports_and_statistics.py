@@ -7,6 +7,8 @@ import json
 import math
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -273,22 +275,36 @@ def test_statistics_of_known_runs(spark):
         assert abs(r["cdf"] - r["cdf_known"]) < 1e-8, r
 
 
-def test_percentiles_without_exchange_reuse(spark):
+def test_percentiles_shuffle_counts_only(spark):
     # Made-up values: one large group with many repeated values, one tiny group.
     rows = [("hot", float(i % 7)) for i in range(5000)] + [("cold", 1.0), ("cold", 4.0)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    want = {r["k"]: (r["p50"], r["p90"]) for r in stats.group_percentiles(df, ["k"], "v", (0.5, 0.9)).collect()}
-    spark.conf.set("spark.sql.exchange.reuse", "false")
-    try:
-        got = {r["k"]: (r["p50"], r["p90"]) for r in stats.group_percentiles(df, ["k"], "v", (0.5, 0.9)).collect()}
-    finally:
-        spark.conf.unset("spark.sql.exchange.reuse")
-    assert got == want == {"hot": (3.0, 6.0), "cold": (2.5, 3.7)}
+    found = stats.group_percentiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", (0.5, 0.9))
+    assert {r["k"]: (r["p50"], r["p90"]) for r in found.collect()} == {"hot": (3.0, 6.0), "cold": (2.5, 3.7)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    first = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "partial_count" in first.splitlines()[1]
 
 
-def test_percentiles_match_numpy_with_null_keys_and_ties(spark):
-    import numpy as np
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 37, 60_000])
+def test_percentiles_of_distinct_values_match_numpy(spark, n):
+    rng = np.random.default_rng(n)
+    values = np.concatenate([rng.lognormal(0, 8, n), [math.inf] * (n // 20)])
+    ps = (0.0, 0.01, 0.5, 0.501, 0.93, 0.99, 1.0)
+    names = [f"q{i}" for i in range(len(ps))]
+    df = spark.createDataFrame(pd.DataFrame({"v": rng.permutation(values)})).repartition(7)
+    got = stats.group_percentiles(df, [], "v", ps, names).first()
+    finite = [p for p in ps if math.ceil(p * (len(values) - 1)) < n]
+    assert np.allclose([got[names[ps.index(p)]] for p in finite], np.quantile(np.minimum(values, 1e308), finite), rtol=1e-9)
+    assert all(got[name] == math.inf for p, name in zip(ps, names, strict=True) if p not in finite)
+
+
+def test_nan_is_the_largest_value(spark):
+    df = spark.createDataFrame([(v,) for v in (1.0, math.inf, math.nan, math.nan, None)], "v double")
+    assert [str(v) for v in stats.group_percentiles(df, [], "v", (0.0, 1 / 3, 2 / 3, 1.0), list("abcd")).first()] == ["1.0", "inf", "nan", "nan"]
 
+
+def test_percentiles_match_numpy_with_null_keys_and_ties(spark):
     # Made-up groups: a NULL key, a large group with heavy ties, single values and a map column to ignore.
     rng = np.random.default_rng(3)
     rows = [(None, float(v), {"a": 1}) for v in rng.integers(0, 5, 300)]
