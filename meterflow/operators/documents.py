@@ -154,7 +154,7 @@ def pack_partition_documents(
     id is derived from topic, partition and first offset, so packing the same
     records again yields the same ids. Each document also stores its topic,
     partition and the offsets of its readings.
-    Returns (_id, n_records, doc).
+    Returns (_id, n_records, doc, partition, last_offset).
     """
     from meterflow.operators.ordering import number_within
 
@@ -187,7 +187,8 @@ def pack_partition_documents(
         doc = F.to_json(body, {"ignoreNullFields": "false"})
     else:
         raise ValueError(f"layout must be indexed or results, not {layout!r}")
-    return gathered.select(doc_id.alias("_id"), F.size("_entries").alias("n_records"), doc.alias("doc"))
+    last = F.element_at("_entries", -1)["offset"]
+    return gathered.select(doc_id.alias("_id"), F.size("_entries").alias("n_records"), doc.alias("doc"), "partition", last.alias("last_offset"))
 
 
 PARTITION_DOC = "struct<_id:string,topic:string,partition:int,offsets:array<bigint>,results:array<string>>"
@@ -209,3 +210,18 @@ def partition_document_readings(docs: DataFrame, layout: str) -> DataFrame:
         ).withColumn("pos", F.col("_key").try_cast("int"))
         fields = ja.decode_array_text(F.col("_text"))
     return rows.select("partition", F.get(F.col("_offsets"), F.col("pos")).alias("offset"), fields.alias("fields"))
+
+
+def partition_documents(docs: DataFrame) -> DataFrame:
+    """Indexed documents of ``pack_partition_documents`` as rows: partition, first_offset, last_offset, results in order."""
+    meta = F.from_json(F.col("doc"), PARTITION_DOC)
+    members = F.map_entries(F.from_json(F.col("doc"), "map<string,string>"))
+    numbered = F.filter(members, lambda m: m["key"].rlike(NUMERIC_KEY))
+    in_order = F.array_sort(F.transform(numbered, lambda m: F.struct(m["key"].cast("int").alias("pos"), m["value"].alias("text"))))
+    staged = skip_design(docs).select(meta["partition"].alias("partition"), meta["offsets"].alias("_offsets"), in_order.alias("_members"))
+    return staged.select(
+        "partition",
+        F.array_min("_offsets").alias("first_offset"),
+        F.array_max("_offsets").alias("last_offset"),
+        F.transform("_members", lambda m: ja.decode_array_text(m["text"])).alias("results"),
+    )

@@ -7,6 +7,8 @@ its final output read back as a batch frame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,11 @@ from meterflow.session import work_dir
 from meterflow.sources import documents as store
 from meterflow.sources import topics
 from meterflow.sources.tables import table_path
-from meterflow.streaming import jobs
+from meterflow.streaming import full_documents, hourly, jobs
 from meterflow.streaming.runner import read_batches, run_available, run_batches
 
+log = logging.getLogger(__name__)
+
 
 def topic_table(tables_dir: str) -> str:
     return table_path(tables_dir, "topic_messages")
@@ -101,6 +105,22 @@ def stream_topic_to_chunk_documents(spark: SparkSession, tables_dir: str) -> Dat
     return jobs.read_ingested(spark, store_path, "results")
 
 
+def stream_full_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the readings topic into documents that are all full but the last of each partition."""
+    folder = work_dir(spark, "full-documents")
+    run_available(full_documents.start_full_documents(topics.subscribe(spark, topic_table(tables_dir)), folder))
+    return full_documents.read_documents(spark, folder)
+
+
+def stream_hourly_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plug's mean work and load per hour, written when the hour is final; hours still open at the end follow."""
+    folder = work_dir(spark, "hourly-averages")
+    partitions = records.readings_records(topic_records(spark, tables_dir)).select("partition").distinct().count()
+    run_available(hourly.start_hourly_averages(topics.subscribe(spark, topic_table(tables_dir)), folder, partitions))
+    log.info("%s readings came too late for their hour", hourly.late_count(spark, folder))
+    return hourly.read_hourly_averages(spark, folder, with_open=True)
+
+
 def ingest_first_twelve_messages(spark: SparkSession, tables_dir: str, n: int = FIRST_MESSAGES) -> DataFrame:
     """The bounded consumer: the first n records of each partition saved as one indexed document."""
     recs = records.readings_records(topic_records(spark, tables_dir))
