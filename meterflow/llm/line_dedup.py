@@ -156,6 +156,20 @@ def traits(characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (sums[ends] ^ sums[ends - sizes]) | sizes.astype(np.int64) << ODD_BITS
 
 
+def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a trait of three times 64 bits, of which an edit changes two at most as well."""
+    for batch in batches:
+        characters, sizes = _characters(batch.column("words"))
+        ends = np.cumsum(sizes)
+        odd = []
+        for part in range(3):
+            bits = np.where(characters % 3 == part, np.int64(1) << (characters // 3 % 64), 0)
+            sums = np.concatenate([[0], np.bitwise_xor.accumulate(bits)])
+            odd.append(sums[ends] ^ sums[ends - sizes])
+        trait = pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), *map(pa.array, odd)], ["size", "a", "b", "c"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, trait], ["node", "words", "trait"])
+
+
 def _members(batches: Iterator[pa.RecordBatch], commonness: np.ndarray, similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         characters, sizes = _characters(batch.column("words"))
@@ -182,25 +196,41 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
     def most(one: Column, two: Column) -> Column:
         return F.floor(F.greatest(one, two) * (1 - similarity) + 1e-9).cast("int")
 
+    def close(words: tuple[Column, Column], odd: Column) -> Column:
+        return (F.abs(words[0] - words[1]) <= most(*words)) & (odd <= 2 * most(*words))
+
     def near(one: Column, two: Column) -> Column:
-        words = [F.shiftright(trait, ODD_BITS) for trait in (one, two)]
         odd = one.bitwiseXOR(two).bitwiseAND(F.lit((1 << ODD_BITS) - 1))
-        return (F.abs(words[0] - words[1]) <= most(*words)) & (F.bit_count(odd) <= 2 * most(*words))
+        return close((F.shiftright(one, ODD_BITS), F.shiftright(two, ODD_BITS)), F.bit_count(odd))
+
+    def nearer(one: Column, two: Column) -> Column:
+        odd = [F.bit_count(one[part].bitwiseXOR(two[part])) for part in "abc"]
+        return close((one["size"], two["size"]), odd[0] + odd[1] + odd[2])
+
+    compared = [distinct]
+
+    def finer(nodes: DataFrame) -> DataFrame:
+        """Traits of the lines that are still compared; their words are all that is needed from now on."""
+        some = distinct.select("node", "words").join(nodes, "node").mapInArrow(_finer, "node long, words binary, trait struct<size:long,a:long,b:long,c:long>")
+        compared.append(space.write(some, "compared"))
+        return compared[-1].select("node", "trait")
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
-        words = distinct.select("node", F.decode("words", "UTF-16LE").alias("words"))
+        words = compared[-1].select("node", F.decode("words", "UTF-16LE").alias("words"))
         both = pairs.join(words.toDF("a", "one"), "a").join(words.toDF("b", "two"), "b")
         # With a threshold Spark only fills the band of the table that can stay below it, and returns -1 beyond.
-        close = F.expr("levenshtein(one, two, most)") >= 0
-        return space.write(both.withColumn("most", most(F.length("one"), F.length("two"))).filter(close).select("a", "b"), f"{name}-links")
+        linked = F.expr("levenshtein(one, two, most)") >= 0
+        return space.write(both.withColumn("most", most(F.length("one"), F.length("two"))).filter(linked).select("a", "b"), f"{name}-links")
 
-    long = distinct.filter(F.octet_length("words") >= 2 * min_words).select("node", "words")
+    # Lines too short for any edit are not compared; with one word more, a line may allow one.
+    size = (F.octet_length("words") / 2).cast("int")
+    long = distinct.filter((size >= min_words) & (most(size, size + 1) > 0)).select("node", "words")
     # One number for each character, however many lines there are.
     counts = long.mapInArrow(_word_counts, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses")).collect()
     commonness = np.zeros(CHARACTERS)
     commonness[[c["word"] for c in counts]] = [4 * math.log2(c["uses"]) for c in counts]
     members = long.mapInArrow(lambda batches: _members(batches, commonness, similarity), "bucket long, node long, trait long")
-    groups = connect(space, members, verify, near)
+    groups = connect(space, members, verify, near, finer=(finer, nearer))
     groups = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = space.write(groups.select("node", "component", "first", "uses"), "groups")
     kept = groups.groupBy("component").agg(F.min("first").alias("kept"), F.sum("uses").alias("uses")).filter("uses > 1")

@@ -2,22 +2,26 @@
 
 ``connect`` takes nodes placed in buckets (bands of a sketch, blocks of a hash)
 and finds the connected groups of all links between nodes that share a bucket.
-It first tests every member against one pivot of its bucket. Members that are
-already connected need no further test, so what remains is every pair of a
-bucket whose ends are still in different groups; all of those are tested, so no
-link that could join two groups is missed. In a bucket of ``n`` near copies that
-all link with the pivot, this takes ``n`` tests instead of ``n * n``.
+It first tests every member against one pivot of its bucket, then those of buckets
+that still hold several groups against a few more. Members that are already
+connected need no further test, so what remains is every pair of a bucket whose
+ends are still in different groups; all of those are tested, so no link that could
+join two groups is missed. In a bucket of ``n`` near copies this takes a few times
+``n`` tests instead of ``n * n``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.workspace import Workspace
 
+# Against how many members those of buckets with several groups are tested before all pairs left are.
+HUBS = 16
+
 
 def components(space: Workspace, edges: DataFrame, name: str) -> DataFrame:
     """``(node, component)`` for each node of ``edges(a, b)`` but the smallest of its group.
@@ -44,12 +48,39 @@ def components(space: Workspace, edges: DataFrame, name: str) -> DataFrame:
         links, step, seen = after, step + 1, state
 
 
+def _merged(space: Workspace, group: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """``group(node, component)`` after further links ``(a, b)``."""
+    ends = (
+        links.join(group.toDF("a", "la"), "a", "left").join(group.toDF("b", "lb"), "b", "left")
+        .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b"))
+    )
+    merged = components(space, ends, f"{name}-links").toDF("component", "root")
+    moved = group.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+    # The smallest nodes of groups that merged were no rows of ``group``; they move as well.
+    return space.write(moved.union(merged.toDF("node", "component")), f"{name}-group")
+
+
+def _mixed(space: Workspace, shared: DataFrame, group: DataFrame, name: str) -> DataFrame:
+    """Members of buckets that hold several groups, with their ``label`` and that of the largest group, ``main``."""
+    labelled = shared.join(group, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    labelled = space.write(labelled.select("bucket", "node", "trait", "label"), f"{name}-labelled")
+    mixed = (
+        labelled.groupBy("bucket", "label").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+        .filter("labels > 1").drop("labels")
+    )
+    mixed = space.write(labelled.join(mixed, "bucket"), name)
+    space.drop(f"{name}-labelled")
+    return mixed
+
+
 def connect(
     space: Workspace,
     members: DataFrame,
     verify: Callable[[DataFrame, str], DataFrame],
     near: Callable[[Column, Column], Column],
     verify_buckets: Callable[[DataFrame], DataFrame] | None = None,
+    finer: tuple[Callable[[DataFrame], DataFrame], Callable[[Column, Column], Column]] | None = None,
 ) -> DataFrame:
     """``(node, component)`` of every node linked to a smaller one.
 
@@ -57,55 +88,47 @@ def connect(
     ``verify(pairs, name)`` gets ``(a, b)`` and returns those that are linked.
     ``verify_buckets`` may take over the second part: it gets the buckets that
     still hold several groups as ``(bucket, node, trait, label)`` and returns
-    links that connect all linked nodes of a bucket.
+    links that connect all linked nodes of a bucket. ``finer`` may instead give
+    those nodes a ``trait`` that tells more: a function from ``(node)`` to ``(node,
+    trait)``, and a test of such traits in place of ``near``.
     """
     members = space.write(members, "members")
-    # Most buckets that are shared hold two nodes, which these columns name without another look at the members.
-    buckets = members.groupBy("bucket").agg(
-        F.min("node").alias("pivot"), F.min_by("trait", "node").alias("pivot_trait"),
-        F.max("node").alias("node"), F.max_by("trait", "node").alias("trait"), F.count("*").alias("n"),
-    )
-    buckets = space.write(buckets.filter("n > 1"), "buckets")
-    larger = space.write(buckets.filter("n > 2").select("bucket", "pivot", "pivot_trait"), "larger-buckets")
-    larger = space.write(members.join(larger, "bucket"), "larger-members")
+    # Most buckets hold one node, so little more than their keys is moved to find the others.
+    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).filter("n > 1")
+    shared = space.write(members.join(space.write(buckets, "buckets"), "bucket"), "shared")
     space.drop("members")
+    space.drop("buckets")
+    pivots = shared.filter("node = pivot").select("bucket", F.col("trait").alias("pivot_trait"))
     star = (
-        larger.unionByName(buckets.filter("n = 2").drop("n"))
-        .filter((F.col("node") != F.col("pivot")) & near(F.col("trait"), F.col("pivot_trait")))
+        shared.filter("node != pivot").join(pivots, "bucket").filter(near(F.col("trait"), F.col("pivot_trait")))
         .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
         .distinct()
     )
-    star = space.write(star, "star-pairs")
-    space.drop("buckets")
-    group = components(space, verify(star, "star"), "star-links")
-
-    crowded = larger.join(group, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    crowded = space.write(crowded.select("bucket", "node", "trait", "label"), "crowded")
-    space.drop("larger-members")
-    mixed = (
-        crowded.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-        .filter("labels > 1").drop("labels")
-    )
-    mixed = space.write(crowded.join(mixed, "bucket"), "mixed")
-    space.drop("crowded")
+    tested = space.write(star, "star-pairs")
+    group = components(space, verify(tested, "star"), "star-links")
+    larger = shared.filter("n > 2")
+    mixed = _mixed(space, larger, group, "mixed")
     if verify_buckets:
-        found = verify_buckets(mixed.drop("main"))
-    else:
-        x, y = mixed.filter("label != main").alias("x"), mixed.alias("y")
-        apart = F.expr("x.label != y.label AND (y.label = y.main OR x.node < y.node)")
-        rest = (
-            x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & apart & near(F.col("x.trait"), F.col("y.trait")))
+        return _merged(space, group, verify_buckets(mixed.drop("main")), "rest")
+
+    def untested(one: DataFrame, two: DataFrame, apart: str, name: str) -> DataFrame:
+        x, y = one.alias("x"), two.alias("y")
+        pairs = (
+            x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & F.expr(apart) & near(F.col("x.trait"), F.col("y.trait")))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .distinct()
-            .join(star, ["a", "b"], "left_anti")
         )
-        found = verify(space.write(rest, "rest-pairs"), "rest")
-    ends = (
-        found.join(group.toDF("a", "la"), "a", "left").join(group.toDF("b", "lb"), "b", "left")
-        .select(F.coalesce("la", "a").alias("a"), F.coalesce("lb", "b").alias("b"))
-    )
-    merged = components(space, ends, "rest-links").toDF("component", "root")
-    moved = group.join(merged, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
-    # The smallest nodes of groups that merged were no rows of ``group``; they move as well.
-    return moved.union(merged.toDF("node", "component"))
+        return space.write(pairs.join(tested, ["a", "b"], "left_anti"), name)
+
+    if finer:
+        traits, near = finer
+        mixed = space.write(mixed.drop("trait").join(traits(mixed.select("node").distinct()), "node"), "mixed-finer")
+    # Near copies that differ from the pivot by a little too much mostly link to another member of its group.
+    hubs = mixed.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("node")))).filter(F.col("place") <= HUBS)
+    pairs = untested(mixed, hubs, "x.label != y.label", "hub-pairs")
+    group = _merged(space, group, verify(pairs, "hubs"), "hubs")
+    tested = tested.union(pairs)
+    mixed = _mixed(space, mixed.select("bucket", "node", "trait"), group, "mixed-left")
+    outside = mixed.filter("label != main")
+    rest = untested(outside, mixed, "x.label != y.label AND (y.label = y.main OR x.node < y.node)", "rest-pairs")
+    return _merged(space, group, verify(rest, "rest"), "rest")
