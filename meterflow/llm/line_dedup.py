@@ -197,7 +197,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
         return F.floor(F.greatest(one, two) * (1 - similarity) + 1e-9).cast("int")
 
     def close(words: tuple[Column, Column], odd: Column) -> Column:
-        return (F.abs(words[0] - words[1]) <= most(*words)) & (odd <= 2 * most(*words))
+        # A changed word flips two bits; one that is only in one of the lines flips one and makes it longer.
+        return odd + F.abs(words[0] - words[1]) <= 2 * most(*words)
 
     def near(one: Column, two: Column) -> Column:
         odd = one.bitwiseXOR(two).bitwiseAND(F.lit((1 << ODD_BITS) - 1))
