@@ -40,12 +40,24 @@ def text_part(text: Column) -> Column:
     return F.array(part)
 
 
-def _written(part: Column) -> Column:
-    """What a part puts into the formatted text; a part of unknown type counts as its text."""
-    out = F.coalesce(escaped(part["text"]), F.lit(""))
-    for kind, (placeholder, _) in PLACEHOLDERS.items():
-        out = F.when(part["type"] == kind, F.lit(placeholder)).otherwise(out)
-    return out
+def _written(parts: Column) -> Column:
+    """What a message's parts put into the formatted text; parts of unknown type count as their text.
+
+    Texts between two placeholders are joined before they are escaped, since a
+    control string may begin in one part and end in the next.
+    """
+    placeholder = F.create_map(*[F.lit(x) for kind, (mark, _) in PLACEHOLDERS.items() for x in (kind, mark)])
+    places = F.filter(F.transform(parts, lambda part, i: F.when(part["type"].isin(*PLACEHOLDERS), i + 1)), lambda i: i.isNotNull())
+    starts = F.concat(F.array(F.lit(0)), places)
+
+    def stretch(start: Column, k: Column) -> Column:
+        """The placeholder at ``start``, if there is one, and all text up to the next."""
+        end = F.coalesce(F.get(places, k), F.size(parts) + 1)
+        texts = F.transform(F.slice(parts, start + 1, end - start - 1), lambda part: part["text"])
+        mark = F.coalesce(F.element_at(placeholder, F.get(parts, start - 1)["type"]), F.lit(""))
+        return F.concat(F.when(start > 0, mark).otherwise(""), escaped(F.array_join(texts, "")))
+
+    return F.array_join(F.transform(starts, stretch), "")
 
 
 def _attachment(part: Column) -> Column:
@@ -67,7 +79,7 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     """
     parts = F.coalesce(F.col("parts").cast(PARTS), F.array().cast(PARTS))
     role = F.coalesce("role", F.lit(""))
-    content = F.array_join(F.transform(parts, _written), "")
+    content = _written(parts)
     head = F.concat(F.lit(BEGIN + ROLE_BEGIN), escaped(role), F.lit(ROLE_END))
     others = F.filter(parts, lambda part: part["type"].isin(*PLACEHOLDERS))
     message = F.struct(

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,7 +178,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[
             part = batch.slice(start, stop - start)
             codes, offsets = letters(part.column("text"))
             n = np.diff(offsets)
-            has_letter = np.add.reduceat(np.append(codes[1:] != SPACE, False), offsets[:-1]) * (n > 0) > 0
+            has_letter = pc.match_substring_regex(part.column("text").fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
             best, bits, score = np.zeros(len(n), np.intp), np.zeros(len(n)), np.zeros(len(n))
             if model and has_letter.any():
                 cost = model.cost(grams(codes, len(model.keys))[1:], len(model.keys)).astype(np.float64)
@@ -194,7 +195,7 @@ def _scored(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[
             )
 
 
-def identify(documents: DataFrame, learn: Column | None = None, spreads: float = SPREADS) -> DataFrame:
+def identify(documents: DataFrame, learn: Column | None = None, spreads: float = SPREADS, min_share: float = MIN_SHARE) -> DataFrame:
     """Predict each document's language from its text and say whether to reject it.
 
     ``documents`` has ``doc_id``, ``text`` and ``lang``; rows where ``learn``
@@ -203,12 +204,14 @@ def identify(documents: DataFrame, learn: Column | None = None, spreads: float =
     character), ``bits`` (a character under the best model) and ``rejected``.
     Null texts and texts without letters are ``und`` with score 0 and rejected,
     as is everything when nothing can be learned. Other columns are not read.
+    With a ``min_share`` of 0 the models keep every n-gram, however rare; they
+    then grow with the corpus, and each task holds them in memory.
     """
     space = Workspace(documents.sparkSession, "language-id")
     learn = F.coalesce(learn if learn is not None else F.lit(True), F.lit(False)) & F.col("text").isNotNull() & F.col("lang").isNotNull()
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), "lang", version().alias("version"), learn.alias("taught"))
     labelled = documents.filter("taught")
-    model = fit(space, labelled) if labelled.take(1) else None
+    model = fit(space, labelled, min_share=min_share) if labelled.take(1) else None
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, version long, taught boolean, lang_pred string, bits double, score double"
     shared = documents.sparkSession.sparkContext.broadcast(model)
     scored = documents.select("doc_id", "version", "taught", "text").mapInArrow(lambda batches: _scored(batches, shared.value), schema)

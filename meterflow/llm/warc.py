@@ -28,6 +28,7 @@ RECORD = (
 _HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
 _BREAKING = re.compile(r"(?i)</?(?:p|div|br|hr|h[1-6]|li|ul|ol|dl|dt|dd|tr|table|nav|article|section|header|footer|aside|main|form|pre|blockquote)\b[^>]*>")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;.*)?\Z")
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 
 
@@ -42,6 +43,27 @@ def plain_text(page: str) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; a body that is not made of chunks is returned as it is.
+
+    A body cut short keeps what arrived. Chunk extensions and trailers are left out.
+    """
+    chunks, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = _CHUNK_SIZE.match(body, at, end if end >= 0 else len(body))
+        if not size:
+            return body
+        if end < 0 or not int(size[1], 16):
+            break
+        at = end + 2 + int(size[1], 16)
+        chunks.append(body[end + 2 : at])
+        if body[at : at + 2] not in (b"\r\n", b"\r", b""):
+            return body
+        at += 2
+    return b"".join(chunks)
+
+
 def read_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     """Status line, headers and decoded body of an HTTP response; bytes without a header are all body."""
     head, gap, body = block.partition(b"\r\n\r\n")
@@ -49,7 +71,9 @@ def read_response(block: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
         return "", [], block
     status, *lines = head.decode("latin-1").split("\r\n")
     headers = [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)]
-    if any(name.lower() == "content-encoding" and value.lower() == "gzip" for name, value in headers):
+    if any(name.lower() == "transfer-encoding" and value.lower().split(",")[-1].strip() == "chunked" for name, value in headers):
+        body = joined_chunks(body)
+    if any(name.lower() == "content-encoding" and value.lower() in ("gzip", "x-gzip") for name, value in headers):
         unpacked = zlib.decompressobj(31)
         try:
             body = unpacked.decompress(body) + unpacked.flush()

@@ -27,7 +27,7 @@ def table(spark, rows):
 def test_held_out_texts_get_their_language(spark):
     rows = [(i, text(lang, i), lang) for i, lang in enumerate(list(SYLLABLES) * 60)]
     rows += [(900, "kq zx wvj pqx jjk xqz wwk qqv zzx", None), (901, text("bb", 5).upper() + " 12 $$", None), (901, text("bb", 5), "bb")]
-    rows += [(902, None, "aa"), (903, "", "bb"), (904, " 12 !\n", "cc"), (None, text("cc", 7), "cc")]
+    rows += [(902, None, "aa"), (903, "", "bb"), (904, " 12 !\n", "cc"), (905, "\u0301 \u0308\u0308", "cc"), (None, text("cc", 7), "cc")]
     got = {r["doc_id"]: r for r in li.identify(table(spark, rows), F.col("doc_id").isNotNull() & ~li.held_out(F.col("doc_id"))).collect()}
     tested = [i for i, _, _ in rows[:180] if zlib.crc32(str(i).encode()) % 3 == 1]
     assert len(tested) > 40
@@ -35,7 +35,7 @@ def test_held_out_texts_get_their_language(spark):
     assert not any(got[i]["rejected"] for i in range(180))
     assert got[900]["rejected"] and got[900]["lang_pred"] in SYLLABLES
     assert [got[i]["lang_pred"] for i in (901, None)] == ["bb", "cc"]
-    for i in (902, 903, 904):
+    for i in (902, 903, 904, 905):
         assert (got[i]["lang_pred"], got[i]["score"], got[i]["rejected"]) == ("und", 0.0, True)
     assert all(0 <= r["score"] <= 1 for r in got.values())
 

@@ -52,3 +52,19 @@ def test_records_refer_to_their_response(spark, scratch_dir):
         assert rest[size : size + 4] == b"\r\n\r\n"
         data = rest[size + 4 :]
     assert warc.derive_records(spark.createDataFrame(rows, "record_id string, target_uri string, date string, block binary, type int").limit(0)).collect() == []
+
+
+def test_chunked_bodies_are_joined_before_they_are_unpacked():
+    def chunked(data, size, extra=b""):
+        parts = [data[i : i + size] for i in range(0, len(data), size)]
+        return b"".join(b"%X%s\r\n%s\r\n" % (len(p), extra, p) for p in parts) + b"0\r\nExpires: now\r\n\r\n"
+
+    body, header = PAGE.encode(), "Transfer-Encoding: chunked\r\n"
+    packed = gzip.compress(body)
+    assert warc.read_response(response(chunked(body, 7), more=header))[2] == body
+    assert warc.read_response(response(chunked(body, 50, b" ;name=x"), more=header))[2] == body
+    assert warc.read_response(response(chunked(packed, 11), more=header + "Content-Encoding: gzip\r\n"))[2] == body
+    assert warc.read_response(response(chunked(body, 20)[:34], more=header))[2] == body[:24]
+    for odd in (b"", b"<p>not chunked</p>", b"5\r\nabcdefgh\r\n0\r\n\r\n"):
+        assert warc.read_response(response(odd, more=header))[2] == odd
+    assert warc.read_response(response(chunked(body, 7)))[2] == chunked(body, 7)
