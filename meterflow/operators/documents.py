@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions import json_arrays as ja
+from meterflow.session import stored
 
 DESIGN_PREFIX = "_design/"
 CHUNK_SIZE = 1000
@@ -37,6 +38,28 @@ def documents_without_results(docs: DataFrame) -> DataFrame:
     return skip_design(docs).filter(F.col("results").isNull()).select("_id")
 
 
+def repeated_documents(docs: DataFrame) -> DataFrame:
+    """Results-layout documents that hold the same readings in the same order as one with a smaller id.
+
+    Returns ``_id``, ``kept_id`` (the smallest id with these readings),
+    ``n_records`` and ``readings``, their digest. Design documents and those
+    without readings repeat nothing. Rows that share an id and their readings are
+    one document. Only ids and digests are moved between tasks.
+    """
+    known = skip_design(docs).filter(F.size("results") > 0)
+    known = known.select("_id", F.sha2(F.to_json("results"), 256).alias("readings"), F.size("results").cast("bigint").alias("n_records"))
+    known = stored(known.distinct(), "document-digests")
+    kept = known.groupBy("readings").agg(F.min("_id").alias("kept_id"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    return known.join(kept, "readings").filter("_id > kept_id").select("_id", "kept_id", "n_records", "readings")
+
+
+def without_documents(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``docs`` without those that ``removed(_id, readings)`` names, all others unchanged."""
+    gone = removed.select(F.col("_id").alias("gone_id"), "readings")
+    same = (F.col("_id") == F.col("gone_id")) & (F.sha2(F.to_json("results"), 256) == F.col("readings"))
+    return docs.join(gone, same, "left_anti")
+
+
 def explode_records(docs: DataFrame) -> DataFrame:
     """One row per reading: _id, pos (zero-based) and fields. Empty or missing results add none."""
     return skip_design(docs).select("_id", F.posexplode("results").alias("pos", "fields"))

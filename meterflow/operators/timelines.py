@@ -74,6 +74,36 @@ def late_readings(
     return found.groupBy(file, *PLUG_KEYS).agg(F.count("*").alias("n_late"))
 
 
+def usage_periods(readings: DataFrame) -> DataFrame:
+    """Longest runs of a plug's readings in order of time that all show a load above 0.
+
+    Finite load values with a positive timestamp count, of equal timestamps the
+    largest. Time without readings does not end a run. Runs are found day by day;
+    only a day's first and last run can go on in another day, so no more than two
+    rows a plug and day are put in order together.
+    """
+    used = readings.filter((F.col("property") == LOAD) & finite(F.col("value")) & (F.col("timestamp") > 0))
+    points = used.groupBy(*PLUG_KEYS, periods(86400).alias("day"), "timestamp").agg(F.max("value").cast("double").alias("value"))
+    day = Window.partitionBy(*PLUG_KEYS, "day")
+    in_day = day.orderBy("timestamp")
+    points = points.withColumn("on", F.col("value") > 0)
+    points = points.withColumn("turned", (F.col("on") != F.lag("on").over(in_day)).cast("int"))
+    points = points.withColumn("run", F.coalesce(F.sum("turned").over(in_day), F.lit(0)))
+    runs = points.groupBy(*PLUG_KEYS, "day", "run", "on").agg(
+        F.min("timestamp").alias("first_on"), F.max("timestamp").alias("last_on"), F.count("*").alias("n_readings"), F.max("value").alias("peak_load")
+    )
+    runs = stored(runs.withColumn("edge", (F.col("run") == 0) | (F.col("run") == F.max("run").over(day))), "usage-runs")
+
+    in_time = Window.partitionBy(*PLUG_KEYS).orderBy("first_on")
+    goes_on = F.col("on") & F.lag("on", 1, False).over(in_time) & (F.col("day") != F.lag("day").over(in_time))
+    edges = runs.filter("edge").withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("period", F.sum("starts").over(in_time))
+    joined = edges.filter("on").groupBy(*PLUG_KEYS, "period").agg(
+        F.min("first_on").alias("first_on"), F.max("last_on").alias("last_on"), F.sum("n_readings").alias("n_readings"), F.max("peak_load").alias("peak_load")
+    )
+    columns = [*PLUG_KEYS, "first_on", "last_on", "n_readings", "peak_load"]
+    return joined.select(*columns).union(runs.filter("on AND NOT edge").select(*columns))
+
+
 def hourly_loads(readings: DataFrame) -> DataFrame:
     """Mean finite load of each plug and ``hour`` since 1970."""
     load = readings.filter((F.col("property") == LOAD) & finite(F.col("value")))

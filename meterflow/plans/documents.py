@@ -12,7 +12,7 @@ from meterflow.operators import energy, ordering, readings, records
 from meterflow.plans.averages import plug_averages
 from meterflow.plans.records import FILE_ORDER, csv_lines
 from meterflow.schema import PLUG_KEYS
-from meterflow.session import work_dir
+from meterflow.session import stored, work_dir
 from meterflow.sources import documents as store
 from meterflow.sources.tables import read_table
 
@@ -38,6 +38,19 @@ def scan_chunk_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs_ops.scan_chunk_documents(docs)
 
 
+def clean_repeated_documents(docs: DataFrame, target: str) -> DataFrame:
+    """Write ``docs`` to ``target`` without repeated ones, and return what was removed."""
+    removed = stored(docs_ops.repeated_documents(docs), "repeated-documents")
+    docs_ops.without_documents(docs, removed).write.parquet(target)
+    log.info("documents without repeated ones written to %s", target)
+    return removed.drop("readings")
+
+
+def remove_repeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a store in which no two documents hold the same readings; returns the removed ones."""
+    return clean_repeated_documents(chunk_docs(spark, tables_dir), work_dir(spark, "distinct-documents"))
+
+
 def explode_chunk_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per reading of the results-layout documents: _id, pos, fields."""
     return docs_ops.explode_records(chunk_docs(spark, tables_dir))

@@ -22,7 +22,7 @@ from meterflow.sources import documents as store
 from meterflow.sources import topics
 from meterflow.sources.tables import table_path
 from meterflow.streaming import full_documents, hourly, jobs
-from meterflow.streaming.runner import read_batches, run_available, run_batches
+from meterflow.streaming.runner import read_batches, run_available, run_one_batch
 
 log = logging.getLogger(__name__)
 
@@ -166,16 +166,19 @@ def ingest_with_restart(spark: SparkSession, topic_path: str, job: str, layout:
     """Ingest a file topic, stopping after the first completed micro-batch and restarting from the checkpoint.
 
     Returns the store path and the number of batches the first run completed.
-    Raises when any document id or (partition, offset) is stored twice.
+    Raises when any document id or (partition, offset) is stored twice, or when
+    the topic is a single file, so that nothing is left after one batch.
     """
     folder, checkpoint = _folders(spark, job)
     store_path = f"{folder}/store"
     quarantine = f"{folder}/quarantine"
     first = topics.subscribe(spark, topic_path, max_files_per_trigger=1)
-    stopped = run_batches(jobs.start_ingest(first, store_path, quarantine, checkpoint, layout), batches=1)
+    stopped = run_one_batch(jobs.start_ingest(first, store_path, quarantine, checkpoint, layout))
     completed = sum(1 for p in stopped.recentProgress if p.get("numInputRows", 0) > 0)
     rest = topics.subscribe(spark, topic_path, max_files_per_trigger=4)
-    run_available(jobs.start_ingest(rest, store_path, quarantine, checkpoint, layout))
+    resumed = run_available(jobs.start_ingest(rest, store_path, quarantine, checkpoint, layout))
+    if not any(p.get("numInputRows", 0) > 0 for p in resumed.recentProgress):
+        raise RuntimeError("the first run left nothing to resume with; cut the topic into more segments")
     docs = store.read_store(spark, store_path)
     twice = docs.groupBy("_id").count().filter(F.col("count") > 1).limit(1).collect()
     if twice:
@@ -190,7 +193,10 @@ def ingest_with_restart(spark: SparkSession, topic_path: str, job: str, layout:
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the readings topic in two runs around a stop; the store must equal one uninterrupted run."""
     topic_path = f"{work_dir(spark, 'segmented-topic')}/meter.readings"
-    topics.write_segments(topic_records(spark, tables_dir), topic_path, SEGMENT_RECORDS)
+    messages = topic_records(spark, tables_dir)
+    # A short topic is cut finer, so that something is left after the first segment.
+    segment = max(1, min(SEGMENT_RECORDS, messages.count() // 4))
+    topics.write_segments(messages, topic_path, segment)
     store_path, _ = ingest_with_restart(spark, topic_path, "ingest-restart")
     return jobs.read_ingested(spark, store_path, "indexed")
 

@@ -21,3 +21,8 @@ def late_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plug_load_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every plug's load expected two hours ahead, beside what was then measured."""
     return timelines.load_forecasts(valid_readings(spark, tables_dir))
+
+
+def plug_usage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each plug drew power without a break, with their highest load."""
+    return timelines.usage_periods(valid_readings(spark, tables_dir))

@@ -3,7 +3,8 @@
 The files are read with a fixed all-text schema, never inferred, and each line
 keeps its file and its position in file order. Large files are still read in
 parallel splits: within a split Spark reads lines in file order, so the split's
-start and the order of arrival inside it give every line its place.
+start and the order of arrival inside it give every line its place. An export is
+one file, or a folder of part files in the order of their names.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from meterflow.schema import CSV_LINE, READING_FIELDS
 # A control character that a text field never holds keeps it apart from real text.
 UNQUOTED_EMPTY = "\u0000"
 
+PART_FILE = r"/part-[^/]*$"
+
 CSV_OPTIONS = {
     "header": "false",
     "escape": '"',
@@ -30,7 +33,9 @@ CSV_OPTIONS = {
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the CSV files under ``path``: src_file, line_no (1-based), the seven fields.
+    """Every line of the CSV exports under ``path``: src_file, line_no (1-based), the seven fields.
+
+    ``src_file`` is the path of the export's file, or of the folder that holds its parts.
 
     Fields are read exactly as written: no trimming, no type inference; an
     empty unquoted field is NULL and a quoted empty field is empty text.
@@ -38,13 +43,14 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.schema(CSV_LINE).options(**CSV_OPTIONS).csv(path)
     placed = lines.select(
-        F.col("_metadata.file_path").alias("src_file"),
+        F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_in_split"),
         *READING_FIELDS,
     )
-    numbered = number_rows(placed, ["src_file", "block_start", "row_in_split"], out="_position")
-    # One row per file.
+    numbered = number_rows(placed, ["_file", "block_start", "row_in_split"], out="_position")
+    numbered = numbered.withColumn("src_file", F.regexp_replace("_file", PART_FILE, ""))
+    # One row per export.
     firsts = numbered.groupBy("src_file").agg(F.min("_position").alias("_first"))
     return numbered.join(firsts, "src_file").select(
         "src_file",
@@ -56,10 +62,11 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 def write_exports(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write lines (src_file, line_no, seven fields) as one headerless CSV folder per file, in line order.
 
+    A large file is written by several tasks, each a part with consecutive lines.
     ``mode="append"`` adds files beside those already in ``path``.
     """
     (
-        lines.repartition("src_file")
+        lines.repartitionByRange("src_file", "line_no")
         .sortWithinPartitions("src_file", "line_no")
         .select("src_file", *READING_FIELDS)
         .write.partitionBy("src_file")

@@ -18,7 +18,10 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
 
 def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0) -> StreamingQuery:
     """Run until at least ``batches`` micro-batches have completed, then stop the query."""
-    query = writer.trigger(processingTime="0 seconds").start()
+    return _stop_after(writer.trigger(processingTime="0 seconds").start(), batches, timeout_s)
+
+
+def _stop_after(query: StreamingQuery, batches: int, timeout_s: float) -> StreamingQuery:
     deadline = time.monotonic() + timeout_s
     while time.monotonic() < deadline:
         if query.exception() is not None:
@@ -31,6 +34,13 @@ def run_batches(writer: DataStreamWriter, batches: int, timeout_s: float = 600.0
     return query
 
 
+def run_one_batch(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
+    """Run exactly one micro-batch, however short, then stop the query."""
+    # The second batch would only start after a day.
+    query = writer.trigger(processingTime="1 day").start()
+    return _stop_after(query, 1, timeout_s)
+
+
 def batch_folder(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:012d}"
 

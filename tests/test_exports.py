@@ -24,13 +24,18 @@ def _made_up_lines():
 def test_exports_round_trip_in_file_order(spark, scratch_dir):
     lines = spark.createDataFrame(_made_up_lines(), SCHEMA)
     folder = os.path.join(scratch_dir, "exports")
-    exports.write_exports(lines, folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        exports.write_exports(lines, folder)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([f for f in os.listdir(os.path.join(folder, "src_file=a.csv")) if f.startswith("part-")]) > 3
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         back = exports.read_exports(spark, folder).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    got = sorted((os.path.basename(os.path.dirname(r["src_file"])).split("=", 1)[1], r["line_no"], *[r[f] for f in FIELDS])
+    got = sorted((os.path.basename(r["src_file"]).split("=", 1)[1], r["line_no"], *[r[f] for f in FIELDS])
                  for r in back)
     assert got == sorted(_made_up_lines())
 

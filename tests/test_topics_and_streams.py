@@ -116,7 +116,13 @@ def test_restart_stops_part_way_and_adds_nothing_twice(spark, tables, scratch_di
     topics.write_segments(records, path, 500)
     n_files = len([f for f in os.listdir(path) if f.endswith(".parquet")])
     store_path, first_run_batches = streams.ingest_with_restart(spark, path, "restart-check")
-    assert 1 <= first_run_batches < n_files
+    assert first_run_batches == 1 < n_files
+
+
+def test_a_short_topic_is_resumed_too(spark, data_root):
+    small = os.path.join(data_root, "sf0.001")
+    resumed = _stored(streams.resume_ingest_after_stop(spark, small).collect())
+    assert resumed and resumed == _stored(streams.ingest_topic_to_documents(spark, small).collect())
 
 
 def test_first_twelve_per_partition(spark, tables, topic):
