@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from meterflow.schema import READING_FIELDS
 from meterflow.session import work_dir
 from meterflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 LOCATION = ("src_file", "line_no")
 
 
@@ -92,12 +96,16 @@ def quarantine_lines(rows: DataFrame) -> DataFrame:
     )
 
 
+def flag_and_set_aside(rows: DataFrame, quarantine: str) -> DataFrame:
+    """Every line typed or flagged; the invalid ones are also written to ``quarantine`` with their raw fields."""
+    quarantine_lines(rows).write.parquet(quarantine)
+    log.info("invalid lines written to %s", quarantine)
+    return flag_lines(rows)
+
+
 def parse_readings_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line typed or flagged with its first bad field; invalid lines go to a quarantine table."""
-    rows = read_table(spark, tables_dir, "reading_rows")
-    quarantine = work_dir(spark, "reading-quarantine")
-    quarantine_lines(rows).write.mode("overwrite").parquet(quarantine)
-    return flag_lines(rows)
+    return flag_and_set_aside(read_table(spark, tables_dir, "reading_rows"), work_dir(spark, "reading-quarantine"))
 
 
 def parse_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def numbered_results(averages: DataFrame) -> DataFrame:
 
 def number_plug_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages numbered densely in plug-key order."""
-    numbered = numbered_results(plug_averages(spark, tables_dir))
+    numbered = numbered_results(stored(plug_averages(spark, tables_dir), "plug-averages"))
     return numbered.select("seq", *PLUG_KEYS, "work", "load")
 
 
@@ -146,7 +146,7 @@ def result_documents(averages: DataFrame, chunk_size: int = CHUNK) -> DataFrame:
 
 def pack_plug_result_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-plug averages packed into result documents of at most 1,000 rows."""
-    return result_documents(plug_averages(spark, tables_dir))
+    return result_documents(stored(plug_averages(spark, tables_dir), "plug-averages"))
 
 
 def save_results(averages: DataFrame, store_path: str, run_id: str) -> str:
@@ -172,7 +172,7 @@ def read_results(spark: SparkSession, store_path: str) -> DataFrame:
 
 def save_plug_averages_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the per-plug averages twice as two runs, then read the store back."""
-    averages = plug_averages(spark, tables_dir)
+    averages = stored(plug_averages(spark, tables_dir), "plug-averages")
     store_path = f"{work_dir(spark, 'result-store')}/reduced-results"
     for run in ("run-1", "run-2"):
         save_results(averages, store_path, run)

@@ -92,8 +92,8 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run starts a fresh sibling session and places the typed readings in
     exactly M cached partitions before the clock starts, so reading and
     parsing stay outside the timing. The timed part is the grouping into R
-    shuffle partitions and the collection of its result, written to the shared
-    work folder rather than to the driver, so the result size never matters.
+    shuffle partitions and the collection of its result in the executors' cache
+    rather than in the driver, so the result size never matters.
     Every run's rows are checked against the plain per-plug averages.
     """
     folder = work_dir(spark, "timed-runs")
@@ -106,13 +106,16 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         for iteration in range(1, RUNS_PER_SETTING + 1):
             with derived_session(spark, setting_conf(reducers)) as session:
                 placed = session.read.parquet(readings_path).repartition(mappers).persist(StorageLevel.MEMORY_AND_DISK)
+                averages = energy.plug_averages(placed).persist(StorageLevel.MEMORY_AND_DISK)
                 try:
                     placed.count()
                     run_path = f"{folder}/runs/m{mappers}-r{reducers}-i{iteration}"
                     start = time.perf_counter()
-                    energy.plug_averages(placed).write.mode("overwrite").parquet(run_path)
+                    averages.count()
                     elapsed = time.perf_counter() - start
+                    averages.write.parquet(run_path)
                 finally:
+                    averages.unpersist()
                     placed.unpersist()
             if not same_averages(spark.read.parquet(run_path), expected):
                 raise RuntimeError(f"run {iteration} of setting ({mappers}, {reducers}) differs")

@@ -80,3 +80,15 @@ def test_a_line_separator_at_the_end_makes_a_field_invalid(spark):
             line = {**dict.fromkeys(FIELDS, "1"), field: text + end}
             row = readings.parse_readings(spark.createDataFrame([line]), on_error="flag").first()
             assert (row["error"], row[field]) == (field, None)
+
+
+def test_invalid_lines_are_set_aside_with_their_raw_fields(spark, odd_tables, scratch_dir):
+    from meterflow.plans import averages
+
+    rows = spark.read.parquet(os.path.join(odd_tables, "reading_rows.parquet"))
+    flagged = averages.flag_and_set_aside(rows, scratch_dir + "/quarantine")
+    kept = spark.read.parquet(scratch_dir + "/quarantine").collect()
+    expected = [(r["src_file"], r["line_no"], *(r[f] for f in ref.FIELDS), ref.type_reading([r[f] for f in ref.FIELDS])[1]) for r in rows.collect()]
+    expected = sorted((str(e) for e in expected if e[-1]))
+    assert expected and sorted(str((r["src_file"], r["line_no"], *(r[f] for f in ref.FIELDS), r["error"])) for r in kept) == expected
+    assert flagged.filter("error IS NOT NULL").count() == len(kept)
