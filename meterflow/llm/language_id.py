@@ -34,7 +34,8 @@ DISCOUNT = 0.75
 # thus keeps at most 1 / MIN_SHARE n-grams of each order, which bounds the model for any corpus.
 MIN_SHARE = 1e-6
 # A text is rejected when it costs this many standard deviations more than its language's mean.
-# Short texts, names, codes and quotes of other languages stay within 15; random letters are beyond 40.
+# Short texts that are half names or codes come up to 19; random letters are beyond 40. A language
+# that none of the taught texts is in is mostly beyond 20 too, but one that resembles them may stay below.
 SPREADS = 20.0
 UNKNOWN = "und"
 SPACE = 32
