@@ -119,6 +119,22 @@ def test_restart_stops_part_way_and_adds_nothing_twice(spark, tables, scratch_di
     assert first_run_batches == 1 < n_files
 
 
+def test_a_restart_takes_what_is_left_in_one_batch(spark, tables, scratch_dir):
+    from meterflow.sources import topics
+
+    path = os.path.join(scratch_dir, "meter.readings")
+    records = spark.read.parquet(os.path.join(tables, "topic_messages.parquet"))
+    topics.write_segments(records, path, 300)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) > 10
+    store_path, _ = streams.ingest_with_restart(spark, path, "restart-batches")
+    assert len([f for f in os.listdir(store_path) if f.startswith("run=")]) == 2
+
+
+def test_segments_grow_with_the_topic():
+    assert [streams.segment_size(n) for n in (0, 3, 4000, 80_000)] == [1, 1, 1000, 2000]
+    assert all(n / streams.segment_size(n) <= streams.SEGMENTS + 1 for n in (10**6, 10**8, 10**10))
+
+
 def test_a_short_topic_is_resumed_too(spark, data_root):
     small = os.path.join(data_root, "sf0.001")
     resumed = _stored(streams.resume_ingest_after_stop(spark, small).collect())
