@@ -10,6 +10,9 @@ work folder and read back in the caller's session.
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -86,12 +89,28 @@ def same_averages(one: DataFrame, two: DataFrame, tolerance: float = 1e-9) -> bo
     return both.filter(F.col("a").isNull() | F.col("b").isNull() | ~equal("work") | ~equal("load")).isEmpty()
 
 
+@contextmanager
+def placed_readings(spark: SparkSession, readings_path: str, mappers: int, reducers: int) -> Iterator[str]:
+    """A view for all sessions of the typed readings, cached in exactly ``mappers`` partitions."""
+    name = f"placed_readings_{uuid.uuid4().hex}"
+    with derived_session(spark, setting_conf(reducers)) as session:
+        placed = session.read.parquet(readings_path).repartition(mappers).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            placed.count()
+            placed.createGlobalTempView(name)
+            yield f"global_temp.{name}"
+        finally:
+            session.catalog.dropGlobalTempView(name)
+            placed.unpersist()
+
+
 def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten timed runs of the per-plug averages under each setting, appended to a timings table.
 
-    Each run starts a fresh sibling session and places the typed readings in
-    exactly M cached partitions before the clock starts, so reading and
-    parsing stay outside the timing. The timed part is the grouping into R
+    The typed readings are placed in exactly M cached partitions once for each
+    setting, before any clock starts, so reading and parsing stay outside the
+    timing. Each run starts a fresh sibling session, which finds those
+    partitions in the cache that all sessions share. The timed part is the grouping into R
     shuffle partitions and the collection of its result in the executors' cache
     rather than in the driver, so the result size never matters.
     Every run's rows are checked against the plain per-plug averages.
@@ -103,22 +122,20 @@ def timed_parallelism_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     timings_path = f"{folder}/timings"
     for mappers, reducers in SETTINGS:
         rows = []
-        for iteration in range(1, RUNS_PER_SETTING + 1):
-            with derived_session(spark, setting_conf(reducers)) as session:
-                placed = session.read.parquet(readings_path).repartition(mappers).persist(StorageLevel.MEMORY_AND_DISK)
-                averages = energy.plug_averages(placed).persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    placed.count()
-                    run_path = f"{folder}/runs/m{mappers}-r{reducers}-i{iteration}"
-                    start = time.perf_counter()
-                    averages.count()
-                    elapsed = time.perf_counter() - start
-                    averages.write.parquet(run_path)
-                finally:
-                    averages.unpersist()
-                    placed.unpersist()
-            if not same_averages(spark.read.parquet(run_path), expected):
-                raise RuntimeError(f"run {iteration} of setting ({mappers}, {reducers}) differs")
-            rows.append((mappers, reducers, iteration, elapsed))
+        with placed_readings(spark, readings_path, mappers, reducers) as view:
+            for iteration in range(1, RUNS_PER_SETTING + 1):
+                run_path = f"{folder}/runs/m{mappers}-r{reducers}-i{iteration}"
+                with derived_session(spark, setting_conf(reducers)) as session:
+                    averages = energy.plug_averages(session.table(view)).persist(StorageLevel.MEMORY_AND_DISK)
+                    try:
+                        start = time.perf_counter()
+                        averages.count()
+                        elapsed = time.perf_counter() - start
+                        averages.write.parquet(run_path)
+                    finally:
+                        averages.unpersist()
+                if not same_averages(spark.read.parquet(run_path), expected):
+                    raise RuntimeError(f"run {iteration} of setting ({mappers}, {reducers}) differs")
+                rows.append((mappers, reducers, iteration, elapsed))
         spark.createDataFrame(rows, TIMINGS).write.mode("append").parquet(timings_path)
     return spark.read.parquet(timings_path)

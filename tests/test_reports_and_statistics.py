@@ -217,6 +217,17 @@ def test_timed_runs(spark, data_root):
     assert all(r["time_elapsed"] > 0 for r in rows)
 
 
+def test_runs_of_a_setting_share_the_placed_readings(spark, tables, scratch_dir):
+    path = parallelism.typed_readings_table(spark, tables, scratch_dir)
+    with parallelism.placed_readings(spark, path, 7, 3) as view:
+        placed = spark.newSession().table(view)
+        assert placed.rdd.getNumPartitions() == 7
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan
+        assert placed.count() == spark.read.parquet(path).count()
+    assert not spark.catalog.tableExists(view)
+
+
 # Thirty logged run timings (mappers, reducers, seconds), each with the
 # normal-CDF score of its time within its setting, as published with the timings.
 KNOWN_RUNS = """10,2,12.458649660460651,0.376666237
