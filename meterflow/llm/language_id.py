@@ -175,7 +175,7 @@ def _assemble(tables: list) -> Model:
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, stop in th.slices(batch.column("text"), th.SLICE_BYTES // max(4, len(model.langs) if model else 0)):
+        for start, stop in th.slices(batch.column("text"), 4 * th.SLICE_BYTES // max(4, len(model.langs) if model else 0)):
             part = batch.slice(start, stop - start)
             codes, offsets = letters(part.column("text"))
             n = np.diff(offsets)
