@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm import texthash as th
-from meterflow.llm.decisions import only, version, without
+from meterflow.llm.decisions import likely, only, version, without
 from meterflow.llm.linking import connect
 from meterflow.llm.workspace import Workspace
 from meterflow.sources.tables import read_table
@@ -217,19 +217,24 @@ def near_duplicates(
 
     def sets_of(nodes: DataFrame, name: str) -> DataFrame:
         nodes = space.write(nodes.distinct().join(classes, "node").select("node", "source", *key), f"{name}-nodes")
-        texts = documents.join(nodes, documents["doc_id"].eqNullSafe(nodes["source"])).select("node", *key, "text")
+        some = likely(documents, nodes.select(F.col("source").alias("doc_id")))
+        texts = some.join(nodes, some["doc_id"].eqNullSafe(nodes["source"])).select("node", *key, "text")
         sets = texts.mapInArrow(lambda batches: _sets(batches, words), "node long, elements binary")
         return space.write(sets, f"{name}-sets")
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
         sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), name)
         both = pairs.join(sets.toDF("b", "two"), "b").join(sets.toDF("a", "one"), "a").select("a", "b", "one", "two")
-        return space.write(both.mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), f"{name}-confirmed")
+        confirmed = space.write(both.mapInArrow(lambda batches: _linked(batches, percent), "a long, b long"), f"{name}-confirmed")
+        space.drop(f"{name}-sets")
+        return confirmed
 
     def verify_buckets(mixed: DataFrame) -> DataFrame:
         full = _blocks(mixed, BLOCK).join(sets_of(mixed.select("node"), "mixed"), "node")
         links = full.groupBy("bucket", "low", "high").applyInArrow(lambda group: _spanning_links(group, percent), "a long, b long")
-        return space.write(links.distinct(), "mixed-confirmed")
+        confirmed = space.write(links.distinct(), "mixed-confirmed")
+        space.drop("mixed-sets")
+        return confirmed
 
     def near(one, two):
         return F.least(one, two) * 100 >= F.greatest(one, two) * percent

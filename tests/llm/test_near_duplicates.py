@@ -9,6 +9,7 @@ import numpy as np
 
 import corpus_pipeline
 from meterflow.llm import near_duplicates as nd
+from meterflow.llm.decisions import likely
 
 
 def shingles(text):
@@ -93,3 +94,10 @@ def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark, make_documents
     documents = make_documents(rows)
     assert sorted(r["doc_id"] for r in corpus_pipeline.distinct_documents(spark, documents, "").collect()) == [1, 3]
     assert nd.distinct_documents(documents).count() == 3
+
+
+def test_few_other_documents_pass_with_the_wanted_ones(make_documents):
+    documents = make_documents([(i, f"text {i}") for i in [None, *range(2000)]])
+    wanted = documents.filter("doc_id IS NULL OR doc_id % 100 = 0").select("doc_id")
+    found = [r["doc_id"] for r in likely(documents, wanted).collect()]
+    assert {None, *range(0, 2000, 100)} <= set(found) and len(found) < 30
