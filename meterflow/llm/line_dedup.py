@@ -15,7 +15,9 @@ always meet in one of them.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ SIMILARITY = 0.9
 # Words are told apart by this many characters where lines are compared.
 CHARACTERS = 0xD000
 ODD_BITS = 40
+# Bits for the lines of buckets that still hold several groups: with fewer, long lines that differ by too much look alike.
+FINE_BITS = 512
+PARTS = [f"odd{part}" for part in range(FINE_BITS // 64)]
 _SEPARATOR = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LINE_END = 10
 _OTHER_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
@@ -156,17 +161,29 @@ def traits(characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (sums[ends] ^ sums[ends - sizes]) | sizes.astype(np.int64) << ODD_BITS
 
 
+def parities(characters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``FINE_BITS`` bits for each line, as a row of 64-bit numbers: an edit changes two of them at most.
+
+    The second use of a word in a line counts as another word than the first, so
+    lines that repeat a word more or less often differ. A bit tells whether an
+    odd number of these belongs to it.
+    """
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    words = line * CHARACTERS + characters
+    order = np.argsort(words, kind="stable")
+    words, line = words[order], line[order]
+    use = np.arange(len(words)) - np.searchsorted(words, words)
+    bit = th.mix((characters[order] + use * CHARACTERS).astype(np.uint64)) % np.uint64(FINE_BITS)
+    odd = np.bincount(line * FINE_BITS + bit.astype(np.int64), minlength=len(sizes) * FINE_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sizes), -1)
+
+
 def _finer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds a trait of three times 64 bits, of which an edit changes two at most as well."""
+    """Adds a trait of the line's size and its ``parities``."""
     for batch in batches:
         characters, sizes = _characters(batch.column("words"))
-        ends = np.cumsum(sizes)
-        odd = []
-        for part in range(3):
-            bits = np.where(characters % 3 == part, np.int64(1) << (characters // 3 % 64), 0)
-            sums = np.concatenate([[0], np.bitwise_xor.accumulate(bits)])
-            odd.append(sums[ends] ^ sums[ends - sizes])
-        trait = pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), *map(pa.array, odd)], ["size", "a", "b", "c"])
+        odd = parities(characters, sizes)
+        trait = pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), *(pa.array(part) for part in odd.T)], ["size", *PARTS])
         yield pa.RecordBatch.from_arrays([*batch.columns, trait], ["node", "words", "trait"])
 
 
@@ -205,14 +222,15 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
         return close((F.shiftright(one, ODD_BITS), F.shiftright(two, ODD_BITS)), F.bit_count(odd))
 
     def nearer(one: Column, two: Column) -> Column:
-        odd = [F.bit_count(one[part].bitwiseXOR(two[part])) for part in "abc"]
-        return close((one["size"], two["size"]), odd[0] + odd[1] + odd[2])
+        odd = [F.bit_count(one[part].bitwiseXOR(two[part])) for part in PARTS]
+        return close((one["size"], two["size"]), reduce(operator.add, odd))
 
     compared = [distinct]
 
     def finer(nodes: DataFrame) -> DataFrame:
         """Traits of the lines that are still compared; their words are all that is needed from now on."""
-        some = distinct.select("node", "words").join(nodes, "node").mapInArrow(_finer, "node long, words binary, trait struct<size:long,a:long,b:long,c:long>")
+        some = distinct.select("node", "words").join(nodes, "node")
+        some = some.mapInArrow(_finer, f"node long, words binary, trait struct<size:long,{','.join(f'{part}:long' for part in PARTS)}>")
         compared.append(space.write(some, "compared"))
         return compared[-1].select("node", "trait")
 
@@ -234,10 +252,13 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity:
     groups = connect(space, members, verify, near, finer=(finer, nearer))
     groups = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = space.write(groups.select("node", "component", "first", "uses"), "groups")
+    space.drop("distinct")
     kept = groups.groupBy("component").agg(F.min("first").alias("kept"), F.sum("uses").alias("uses")).filter("uses > 1")
     repeated = space.write(groups.join(kept.select("component", "kept"), "component").select("node", "kept"), "repeated")
     removed = lines.join(repeated, "node").filter(~place.eqNullSafe(F.col("kept")))
-    return space.write(removed.groupBy("doc_id", "version").agg(F.collect_set("line").alias("removed")), "removed")
+    removed = space.write(removed.groupBy("doc_id", "version").agg(F.collect_set("line").alias("removed")), "removed")
+    space.drop("lines")
+    return removed
 
 
 def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS, similarity: float = SIMILARITY) -> DataFrame:

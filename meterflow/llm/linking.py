@@ -92,22 +92,20 @@ def connect(
     those nodes a ``trait`` that tells more: a function from ``(node)`` to ``(node,
     trait)``, and a test of such traits in place of ``near``.
     """
-    members = space.write(members, "members")
-    # Most buckets hold one node, so little more than their keys is moved to find the others.
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).filter("n > 1")
-    shared = space.write(members.join(space.write(buckets, "buckets"), "bucket"), "shared")
-    space.drop("members")
-    space.drop("buckets")
-    pivots = shared.filter("node = pivot").select("bucket", F.col("trait").alias("pivot_trait"))
+    # One sort by bucket finds those that hold several nodes, and their pivots; all others are never stored.
+    bucket = Window.partitionBy("bucket")
+    pivot = F.min(F.struct("node", "trait")).over(bucket)
+    shared = members.select("bucket", "node", "trait", pivot.alias("pivot"), F.count("*").over(bucket).alias("n"))
+    shared = space.write(shared.filter("n > 1"), "shared")
     star = (
-        shared.filter("node != pivot").join(pivots, "bucket").filter(near(F.col("trait"), F.col("pivot_trait")))
-        .select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+        shared.filter("node != pivot.node").filter(near(F.col("trait"), F.col("pivot.trait")))
+        .select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
         .distinct()
     )
     tested = space.write(star, "star-pairs")
     group = components(space, verify(tested, "star"), "star-links")
-    larger = shared.filter("n > 2")
-    mixed = _mixed(space, larger, group, "mixed")
+    mixed = _mixed(space, shared.filter("n > 2"), group, "mixed")
+    space.drop("shared")
     if verify_buckets:
         return _merged(space, group, verify_buckets(mixed.drop("main")), "rest")
 

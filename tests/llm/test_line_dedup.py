@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 
 from meterflow.llm import line_dedup as ld
+from meterflow.session import checkpoint_root
 
 
 def edits(a, b):
@@ -95,3 +97,30 @@ def test_linked_lines_share_a_phrase():
 
 def test_empty_table(make_documents):
     assert ld.remove_repeated_lines(make_documents([(1, "a")]).limit(0)).collect() == []
+
+
+def test_parities_tell_long_lines_apart_and_bound_edits():
+    draw = np.random.default_rng(4)
+
+    def differing(one, two):
+        odd = ld.parities(np.concatenate([one, two]), np.array([len(one), len(two)]))
+        return sum(int(x).bit_count() for x in (odd[0] ^ odd[1]).view(np.uint64))
+
+    line = draw.integers(0, 40, 300)
+    for edits in (1, 5, 20):
+        changed = line.copy()
+        changed[draw.choice(300, edits, replace=False)] = draw.integers(0, 40, edits)
+        assert differing(line, changed) <= 2 * edits
+        assert differing(line, line[edits:]) <= edits
+    # Both repeat one pair of words, one of them 60 times more often beside 120 words of its own.
+    pair = np.array([7, 8])
+    one, two = np.tile(pair, 250), np.concatenate([np.arange(100, 220), np.tile(pair, 190)])
+    assert differing(one, two) > 2 * ld.most_edits(np.array([500]), 0.9)[0]
+
+
+def test_tables_of_all_lines_are_dropped_when_used(spark, make_documents, prose):
+    rows = [(i, "\n".join(" ".join(prose(i + k, 12)) for k in range(3))) for i in range(6)]
+    before = {path.name for path in Path(checkpoint_root(spark), "meterflow").glob("line-dedup-*")}
+    assert ld.repeated_lines(make_documents(rows)).count() > 0
+    (own,) = (path for path in Path(checkpoint_root(spark), "meterflow").glob("line-dedup-*") if path.name not in before)
+    assert not {"lines", "distinct", "members", "shared"} & {path.name for path in own.iterdir()}
