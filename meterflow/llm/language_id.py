@@ -70,7 +70,7 @@ def grams(codes: np.ndarray, order: int) -> np.ndarray:
 def _counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Counts of n-grams a language, combined within each slice of texts."""
     for batch in batches:
-        for start, stop in th.slices(batch.column("text")):
+        for start, stop in th.slices(batch.column("text"), 4 * th.SLICE_BYTES):
             part = batch.slice(start, stop - start)
             codes, offsets = letters(part.column("text"))
             found = grams(codes, order)
