@@ -39,49 +39,66 @@ MIN_SHARE = 1e-6
 SPREADS = 20.0
 UNKNOWN = "und"
 SPACE = 32
+# Texts are turned into Python strings this many bytes at a time.
+DECODED_BYTES = 1 << 16
 _LETTERS: list[np.ndarray] = []
 
 
 def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """16-bit characters of all texts, a space between words and around each text, and each text's offset."""
     if not _LETTERS:
-        table = np.array([ord(c) & 0xFFFF if unicodedata.category(c)[0] in "LM" else SPACE for c in map(chr, range(0x110000))])
-        _LETTERS.append(np.where(table == 0, 1, table).astype(np.uint64))
-    plain = [(t or "").lower() for t in texts.to_pylist()]
-    sizes = np.array([len(t) + 1 for t in plain])
-    points = np.frombuffer((" " + " ".join(plain) + " ").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = _LETTERS[0][points]
+        kinds = ((ord(c) & 0xFFFF or 1) if unicodedata.category(c)[0] in "LM" else SPACE for c in map(chr, range(0x110000)))
+        _LETTERS.append(np.fromiter(kinds, np.uint16, 0x110000))
+    sizes, parts = [], [np.array([SPACE], np.uint16)]
+    # Python strings and their code points take many times the memory of the result, so few exist at once.
+    for start, stop in th.slices(texts, DECODED_BYTES):
+        plain = [(t or "").lower() for t in texts.slice(start, stop - start).to_pylist()]
+        sizes += [len(t) + 1 for t in plain]
+        parts.append(_LETTERS[0][np.frombuffer((" ".join(plain) + " ").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)])
+    codes = np.concatenate(parts)
     keep = np.ones(len(codes), dtype=bool)
     keep[1:] = (codes[1:] != SPACE) | (codes[:-1] != SPACE)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    return codes[keep], np.cumsum(keep)[offsets] - 1
+    offsets = np.cumsum([0, *sizes])
+    return codes[keep], np.cumsum(keep, dtype=np.int32)[offsets].astype(np.int64) - 1
 
 
 def grams(codes: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that ends at each character; before the first one stand spaces."""
     out = np.zeros(len(codes), dtype=np.uint64)
     for back in range(order - 1, -1, -1):
-        shifted = np.full(len(codes), SPACE, dtype=np.uint64)
-        shifted[back:] = codes[: len(codes) - back]
-        out = (out << np.uint64(16)) | shifted
+        out <<= np.uint64(16)
+        out[:back] |= np.uint64(SPACE)
+        out[back:] |= codes[: max(len(codes) - back, 0)]
     return out
 
 
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order and how often each occurs; ``values`` is sorted in place."""
+    values.sort()
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = values[1:] != values[:-1]
+    starts = np.flatnonzero(first)
+    return values[starts], np.diff(starts, append=len(values))
+
+
+def _slice_counts(texts: pa.Array, langs: pa.Array, order: int) -> Iterator[pa.RecordBatch]:
+    codes, offsets = letters(texts)
+    found = grams(codes, order)[1 : offsets[-1] + 1]
+    langs = langs.dictionary_encode()
+    for k, lang in enumerate(langs.dictionary.to_pylist()):
+        keys, n = _tally(found[np.repeat(langs.indices.to_numpy() == k, np.diff(offsets))])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
+            ["lang", "gram", "n"],
+        )
+
+
 def _counts(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """Counts of n-grams a language, combined within each slice of texts."""
     for batch in batches:
         for start, stop in th.slices(batch.column("text"), 4 * th.SLICE_BYTES):
             part = batch.slice(start, stop - start)
-            codes, offsets = letters(part.column("text"))
-            found = grams(codes, order)
-            langs = part.column("lang").dictionary_encode()
-            of = np.repeat(langs.indices.to_numpy(), np.diff(offsets))
-            for k, lang in enumerate(langs.dictionary.to_pylist()):
-                keys, n = np.unique(found[1 : offsets[-1] + 1][of == k], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
-                    ["lang", "gram", "n"],
-                )
+            yield from _slice_counts(part.column("text"), part.column("lang"), order)
 
 
 @dataclass
@@ -173,26 +190,31 @@ def _assemble(tables: list) -> Model:
     return model
 
 
+def _judged(texts: pa.Array, model: Model | None) -> list[pa.Array]:
+    """The best language of each text, its bits a character and its share of likelihood."""
+    has_letter = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
+    best, bits, score = np.zeros(len(texts), np.intp), np.zeros(len(texts)), np.zeros(len(texts))
+    if model and has_letter.any():
+        codes, offsets = letters(texts)
+        cost = model.cost(grams(codes, len(model.keys))[1:], len(model.keys))
+        sums = np.zeros((len(cost) + 1, cost.shape[1]))
+        np.cumsum(cost, axis=0, dtype=np.float64, out=sums[1:])
+        mean = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)[:, None]
+        best = mean.argmin(axis=1)
+        bits = mean[np.arange(len(texts)), best]
+        score = 1 / np.exp2(bits[:, None] - mean).sum(axis=1)
+    known = has_letter if model else np.zeros(len(texts), bool)
+    langs = [model.langs[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+    return [pa.array(langs), pa.array(np.where(known, bits, 0)), pa.array(np.where(known, score, 0))]
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model: Model | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in th.slices(batch.column("text"), 4 * th.SLICE_BYTES // max(4, len(model.langs) if model else 0)):
             part = batch.slice(start, stop - start)
-            codes, offsets = letters(part.column("text"))
-            n = np.diff(offsets)
-            has_letter = pc.match_substring_regex(part.column("text").fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-            best, bits, score = np.zeros(len(n), np.intp), np.zeros(len(n)), np.zeros(len(n))
-            if model and has_letter.any():
-                cost = model.cost(grams(codes, len(model.keys))[1:], len(model.keys)).astype(np.float64)
-                sums = np.vstack([np.zeros(cost.shape[1]), np.cumsum(cost, axis=0)])
-                mean = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.maximum(n, 1)[:, None]
-                best = mean.argmin(axis=1)
-                bits = mean[np.arange(len(n)), best]
-                score = 1 / np.exp2(bits[:, None] - mean).sum(axis=1)
-            known = has_letter if model else np.zeros(len(n), bool)
-            langs = [model.langs[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
+            rest = part.drop_columns(["text"])
             yield pa.RecordBatch.from_arrays(
-                [*part.drop_columns(["text"]).columns, pa.array(langs), pa.array(np.where(known, bits, 0)), pa.array(np.where(known, score, 0))],
-                [*part.drop_columns(["text"]).schema.names, "lang_pred", "bits", "score"],
+                [*rest.columns, *_judged(part.column("text"), model)], [*rest.schema.names, "lang_pred", "bits", "score"]
             )
 
 

@@ -32,7 +32,8 @@ LENGTH = 2048
 END = 0
 GROUP = 50_000
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+# Words kept from the texts at hand, and as many from those before.
+CACHED_WORDS = 75_000
 # ASCII punctuation that may follow a word; an apostrophe may start a token of its own.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # The printable character that stands for each byte in byte-level vocabularies.
@@ -41,7 +42,7 @@ _BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SH
 
 
 class WordIds(dict):
-    """Token ids (packed 32-bit little-endian) of text between white space, encoded once each.
+    """Token ids (packed 32-bit little-endian) of text between white space, encoded once while they keep coming up.
 
     For byte-level vocabularies that drop white space, a text's ids are those
     of its words in order. Words of letters alone need no splitting and go
@@ -52,26 +53,32 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self.before.get(word) or self._encode(word)
+        return found
+
+    def _letters(self, shown: str) -> bytes:
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(shown)])
+
+    def _encode(self, word: bytes) -> bytes:
+        if word.isalpha():
+            return self._letters(word.lower().decode())
         plain = word.decode()
         letters = plain.rstrip(_MARKS)
         low = normalize("NFC", letters).lower()
         if letters.isalpha() and low.isalpha() and "Σ" not in letters:
             if len(letters) < len(plain):
-                found = self[letters.encode()] + self[plain[len(letters) :].encode()]
-            else:
-                shown = low.encode().decode("latin-1").translate(_BYTE_CHARS)
-                found = np.array([token.id for token in self.model.tokenize(shown)], dtype="<u4").tobytes()
-        else:
-            found = np.array(self.tokenizer.encode(plain, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[word] = found
-        return found
+                return self[letters.encode()] + self[plain[len(letters) :].encode()]
+            return self._letters(low.encode().decode("latin-1").translate(_BYTE_CHARS))
+        return np.array(self.tokenizer.encode(plain, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; null has none."""
         raw = (text or "").encode("utf-8", "replace")
         if len(self) > CACHED_WORDS:
+            self.before = dict(self)
             self.clear()
         # Special tokens are spelled in lower case, so texts that may hold one keep their case.
         return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))

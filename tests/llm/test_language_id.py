@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from meterflow.llm import language_id as li
@@ -59,3 +61,19 @@ def test_counts_equal_a_plain_count(spark):
     got = {(r["lang"], r["gram"]): r["n"] for r in li.count_grams(table(spark, rows), 2).collect()}
     pairs = {("aa", " a"): 3, ("aa", "ab"): 2, ("aa", "b "): 3, ("aa", " b"): 1, ("aa", "a "): 1, ("bb", " a"): 1, ("bb", "ab"): 1, ("bb", "b "): 1}
     assert got == {(lang, ord(g[0]) << 16 | ord(g[1])): n for (lang, g), n in pairs.items()}
+
+
+def test_counting_needs_little_more_memory_than_its_ngrams():
+    texts = [text(lang, i, 2000) for i, lang in enumerate(list(SYLLABLES) * 50)]
+    size = sum(map(len, texts))
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": list(SYLLABLES) * 50})
+    list(li._counts(iter([batch.slice(0, 1)]), 4))
+    tracemalloc.start()
+    try:
+        counted = sum(sum(part.column("n").to_pylist()) for part in li._counts(iter([batch]), 4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == size + len(texts)
+    # An n-gram takes eight bytes a character, in slices of at most two megabytes of text.
+    assert peak < 4 * 8 * min(size, 2 << 20), peak / size

@@ -34,6 +34,18 @@ def test_word_ids_equal_whole_text_ids(vocabulary):
         assert np.frombuffer(words.text(text), "<u4").tolist() == whole_text_ids(tokenizer, text)[:-1], text
 
 
+def test_word_ids_hold_few_words_and_keep_those_that_recur(vocabulary, monkeypatch):
+    monkeypatch.setattr(pk, "CACHED_WORDS", 20)
+    words, tokenizer, encoded = pk.WordIds(vocabulary), Tokenizer.from_file(vocabulary), []
+    encode = words._encode
+    monkeypatch.setattr(words, "_encode", lambda word: encoded.append(word) or encode(word))
+    for i in range(100):
+        text = f"again, Straße n{i} m{i}"
+        assert np.frombuffer(words.text(text), "<u4").tolist() == whole_text_ids(tokenizer, text)[:-1]
+        assert len(words) + len(words.before) <= 2 * (20 + 4)
+    assert encoded.count(b"again,") == encoded.count("straße".encode()) == 1
+
+
 def test_pieces_cover_documents_and_sequences_have_no_gaps(make_documents, prose, vocabulary):
     rows = [(i, " ".join(prose(i, 1 + i % 60))) for i in range(150)] + [(500, " ".join(prose(5, 900)))]
     rows += [(600 + i, t) for i, t in enumerate(ODD_TEXTS)] + [(None, "no id"), (7, "same id"), (7, "same id")]
